@@ -359,3 +359,19 @@ def validate_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``rides`` and flag rides with wrong times or durations."""
     return duration_alerts(_rides(spark, data_dir))
+
+
+def ride_duration_quality(rides: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Daily valid-duration totals, written as Parquet and checked against the ride range.
+
+    Writes the totals to ``out_path`` (replacing an earlier dataset) and
+    returns ``(totals, validation)``: the written table read back, and the
+    one-row result of checking ``total_duration_seconds`` between 60 and
+    86,400 inclusive. Checking never blocks the write; gate on ``success``
+    when a failing check must stop a pipeline.
+    """
+    totals = daily_valid_duration_totals(rides)
+    totals.write.mode("overwrite").parquet(out_path)
+    written = rides.sparkSession.read.parquet(out_path)
+    validation = expect_between(written, "total_duration_seconds", MIN_RIDE_SECONDS, MAX_RIDE_SECONDS)
+    return written, validation

@@ -103,9 +103,10 @@ def write_single_csv(df: DataFrame, target: str, order: list | None = None) -> s
     return target
 
 
-def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a published CSV report back with its declared schema."""
-    return spark.read.options(**CSV_WRITE_OPTIONS).schema(schema).csv(path)
+def read_report_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a published CSV report back, with its declared schema when given."""
+    reader = spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", "true")
+    return (reader.schema(schema) if schema else reader).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

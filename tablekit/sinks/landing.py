@@ -84,7 +84,7 @@ def _land(batches: Iterator[pd.DataFrame], landed: str, staging: str) -> Iterato
                     try:
                         size = 0
                         fs.create_dir(posixpath.dirname(temp), recursive=True)
-                        with zf.open(info) as member, fs.open_output_stream(temp) as out:
+                        with zf.open(info) as member, fs.open_output_stream(temp, compression=None) as out:
                             while chunk := member.read(1 << 20):
                                 out.write(chunk)
                                 size += len(chunk)

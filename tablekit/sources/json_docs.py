@@ -450,7 +450,7 @@ def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.Data
             target = posixpath.join(root, csv_rel)
             temp = target + ".inprogress"
             fs.create_dir(posixpath.dirname(target), recursive=True)
-            with fs.open_output_stream(temp) as stream:
+            with fs.open_output_stream(temp, compression=None) as stream:
                 stream.write(buffer.getvalue().encode("utf-8"))
             fs.move(temp, target)
             for k, v in zip(out, (rel, csv_rel, ",".join(header), len(rows), None)):
