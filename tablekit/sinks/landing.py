@@ -93,7 +93,8 @@ def _land(batches: Iterator[pd.DataFrame], landed: str, staging: str) -> Iterato
                         add(url, file_name, info.filename, size, None)
                     except (zipfile.BadZipFile, OSError, zlib.error, EOFError) as exc:
                         add(url, file_name, info.filename, None, f"unreadable member: {exc}")
-        yield pd.DataFrame(rows)
+        if any(rows.values()):
+            yield pd.DataFrame(rows)
 
 
 def land_archives(fetched: DataFrame, landed: str) -> DataFrame:

@@ -96,7 +96,8 @@ def _gzip_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except (OSError, EOFError, zlib.error) as exc:
                 paths.append(path)
                 errors.append(f"{type(exc).__name__}: {exc}")
-        yield pd.DataFrame({"path": paths, "error": errors})
+        if paths:
+            yield pd.DataFrame({"path": paths, "error": errors})
 
 
 def gzip_errors(files: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def _wet_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             for key, value in zip(rows, (path, records, lines, size, declared)):
                 rows[key].append(value)
-        yield pd.DataFrame(rows)
+        if any(rows.values()):
+            yield pd.DataFrame(rows)
 
 
 def wet_record_stats(files: DataFrame) -> DataFrame:
@@ -171,7 +173,8 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         add(path, info.filename, size, crc, None)
                     except (zipfile.BadZipFile, OSError, zlib.error, EOFError, NotImplementedError) as exc:
                         add(path, info.filename, None, None, f"unreadable member: {exc}")
-        yield pd.DataFrame(rows)
+        if any(rows.values()):
+            yield pd.DataFrame(rows)
 
 
 def unzip_members(files: DataFrame) -> DataFrame:
@@ -260,7 +263,8 @@ def _csv_report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 error = f"not a readable zip archive: {exc}"
             for key, value in zip(rows, (path, members, data_rows, error)):
                 rows[key].append(value)
-        yield pd.DataFrame(rows)
+        if any(rows.values()):
+            yield pd.DataFrame(rows)
 
 
 def zipped_csv_report(files: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ def _table_rows(batches: Iterator[pd.DataFrame], url_col: str, html_col: str) ->
                 nums.append(i)
                 names.append(list(cells.keys()))
                 texts.append(list(cells.values()))
-        yield pd.DataFrame({"page_url": urls, "row_no": nums, "names": names, "texts": texts})
+        if urls:
+            yield pd.DataFrame({"page_url": urls, "row_no": nums, "names": names, "texts": texts})
 
 
 def extract_html_table(pages: DataFrame, url_col: str = "page_url", html_col: str = "html") -> DataFrame:

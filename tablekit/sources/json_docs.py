@@ -106,7 +106,8 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out["geolocation"].append({"type": json_text(geo.get("type")), "coordinates": coords})
                 else:
                     out["geolocation"].append(None)
-        yield pd.DataFrame(out)
+        if any(out.values()):
+            yield pd.DataFrame(out)
 
 
 def scan_json(files: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ def _invalid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except (ValueError, UnicodeDecodeError) as exc:
                 paths.append(path)
                 errors.append(f"{type(exc).__name__}: {exc}")
-        yield pd.DataFrame({"path": paths, "error": errors})
+        if paths:
+            yield pd.DataFrame({"path": paths, "error": errors})
 
 
 def invalid_documents(files: DataFrame) -> DataFrame:
@@ -149,7 +151,8 @@ def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out["record_no"].append(i)
                     out["key_name"].append(key)
                     out["kind"].append(_kind(value))
-        yield pd.DataFrame(out)
+        if any(out.values()):
+            yield pd.DataFrame(out)
 
 
 def json_key_profile(files: DataFrame) -> DataFrame:
@@ -233,7 +236,8 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         out["path"].append(path)
                         out["record_no"].append(r)
                         out["pos"].append(pos)
-        yield pd.DataFrame(out)
+        if any(out.values()):
+            yield pd.DataFrame(out)
 
 
 def flattened_columns(files: DataFrame) -> list[str]:
@@ -341,7 +345,8 @@ def _flat_rows(batches: Iterator[pd.DataFrame], columns: list[str], rejects: boo
                 out["record_no"].append(r)
                 for c in columns:
                     out[c].append(values.get(c))
-        yield pd.DataFrame(out)
+        if any(out.values()):
+            yield pd.DataFrame(out)
 
 
 def flatten_json_records(files: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -455,7 +460,8 @@ def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.Data
             fs.move(temp, target)
             for k, v in zip(out, (rel, csv_rel, ",".join(header), len(rows), None)):
                 out[k].append(v)
-        yield pd.DataFrame(out)
+        if any(out.values()):
+            yield pd.DataFrame(out)
 
 
 def json_tree_to_csv(files: DataFrame, out_root: str) -> DataFrame:
