@@ -40,22 +40,25 @@ def with_previous(
     start date). The lag is taken inside each (key, bucket) window partition,
     so one key holding a third of all rows is still spread over many tasks.
     The first row of each bucket takes the last row of the key's previous
-    non-empty bucket from a bucket-level table, joined on (key, bucket): the
-    windowed rows are already partitioned that way, so that join shuffles only
-    the bucket-level side.
+    non-empty bucket from a bucket-level table, joined on (key, bucket). All
+    lags share one window, the bucket-level table is taken from the same
+    windowed rows (its source exchange is reused, not recomputed), and the
+    windowed rows are already partitioned by (key, bucket), so the join
+    shuffles only the bucket-level side.
     """
     key = list(key)
     parts = key + [bucket]
-    w = Window.partitionBy(*parts).orderBy(order)
-    within = df.withColumn("_order", order).withColumn("_pos", F.row_number().over(w))
-    for c in carry:
-        within = within.withColumn(prefix + c, F.lag(c).over(w))
-
+    w = Window.partitionBy(*parts).orderBy("_order")
+    within = df.withColumn("_order", order).select(
+        "*",
+        F.row_number().over(w).alias("_pos"),
+        F.lead(F.lit(True)).over(w).isNull().alias("_is_last"),
+        *[F.lag(c).over(w).alias(prefix + c) for c in carry],
+    )
     carried = F.struct(*[F.col(c).alias(c) for c in carry])
-    last_in_bucket = df.groupBy(*parts).agg(F.max_by(carried, order).alias("_last"))
-    bucket_w = Window.partitionBy(*key).orderBy(bucket)
-    previous_bucket = last_in_bucket.select(
-        *parts, F.lag("_last").over(bucket_w).alias("_prev_bucket_last")
+    previous_bucket = within.where("_is_last").select(
+        *parts,
+        F.lag(carried).over(Window.partitionBy(*key).orderBy(bucket)).alias("_prev_bucket_last"),
     )
     joined = within.join(previous_bucket, parts, "left")
     first = F.col("_pos") == 1
@@ -67,5 +70,5 @@ def with_previous(
         )
     has_previous = (~first) | F.col("_prev_bucket_last").isNotNull()
     return out.withColumn("_has_previous", has_previous).drop(
-        "_prev_bucket_last", "_order", "_pos"
+        "_prev_bucket_last", "_order", "_pos", "_is_last"
     )

@@ -336,11 +336,18 @@ SELECT * FROM c WHERE station_id IN (SELECT station_id FROM c GROUP BY 1 HAVING
 """
 
 
+# Columns that make the trip order total when distinct rows tie on start time,
+# trip id and end time (nulls first, as in the reference SQL).
+_TIE_BREAK = ["from_station_id", "to_station_id", "tripduration", "from_station_name", "to_station_name",
+              "usertype", "gender", "birthyear"]
+
+
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Trips that start away from where the same bike's previous trip ended.
 
     Exact repeats count once. Each bike's trips are ordered by start time,
-    trip id (nulls last) and end time; the previous trip comes from a lag
+    trip id (nulls last) and end time, then by the remaining columns so that
+    the order is total; the previous trip comes from a lag
     within (bike, start date), bridged across days by ``with_previous``, so a
     bike with a huge history is still split by day. The table is partitioned
     on (bike, date) once and the distinct and the window reuse that layout.
@@ -350,10 +357,11 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         .withColumn("_day", F.to_date("start_time"))
         .repartition("bikeid", "_day")
         .distinct()
-        .select("bikeid", "trip_id", "start_time", "end_time", "from_station_id", "to_station_id", "_day")
+        .select("bikeid", "trip_id", "start_time", "end_time", *_TIE_BREAK, "_day")
     )
     order = F.struct(
-        F.col("start_time"), F.col("trip_id").isNull(), F.col("trip_id"), F.col("end_time")
+        F.col("start_time"), F.col("trip_id").isNull(), F.col("trip_id"), F.col("end_time"),
+        *[F.col(c) for c in _TIE_BREAK],
     )
     seq = with_previous(t, ["bikeid"], "_day", order, ["trip_id", "to_station_id", "end_time"])
     moved = seq.where(
@@ -377,7 +385,10 @@ s AS (
   SELECT bikeid, trip_id, from_station_id, start_time,
          LAG(trip_id) OVER w AS prev_trip_id, LAG(to_station_id) OVER w AS prev_to,
          LAG(end_time) OVER w AS prev_end, ROW_NUMBER() OVER w AS rn
-  FROM t WINDOW w AS (PARTITION BY bikeid ORDER BY start_time, trip_id NULLS LAST, end_time))
+  FROM t WINDOW w AS (PARTITION BY bikeid ORDER BY start_time, trip_id NULLS LAST, end_time,
+       from_station_id NULLS FIRST, to_station_id NULLS FIRST, tripduration NULLS FIRST,
+       from_station_name NULLS FIRST, to_station_name NULLS FIRST, usertype NULLS FIRST,
+       gender NULLS FIRST, birthyear NULLS FIRST))
 SELECT bikeid, prev_trip_id, trip_id, prev_to AS from_station_id, from_station_id AS to_station_id,
        CAST(epoch(start_time) - epoch(prev_end) AS BIGINT) AS gap_seconds
 FROM s WHERE rn > 1 AND prev_to IS NOT NULL AND prev_to <> from_station_id

@@ -276,7 +276,10 @@ def flattened_columns(files: DataFrame) -> list[str]:
     for g in group_order:
         templates = groups[g]
         if "*" not in json.loads(templates[0]):
-            columns.extend(flat_name(tuple(json.loads(t))) for t in templates)
+            for t in templates:
+                name = flat_name(tuple(json.loads(t)))
+                if name not in columns:
+                    columns.append(name)
             continue
         width = max(widths[t].get(0, -1) for t in templates) + 1
         for i in range(width):

@@ -127,6 +127,13 @@ def test_json_table_flatten_union_and_rejects(spark):
     assert profile["geo"] == (2, 2, 0, ["object"])
 
 
+def test_same_flat_name_from_different_records_is_one_column(spark):
+    docs = [("a.json", b'{"geo": {"type": "P"}}'), ("b.json", b'{"geo": {}, "geo_type": "Q"}')]
+    out = flatten_json_records(files_frame(spark, docs))
+    assert out.columns == ["path", "record_no", "geo_type"]
+    assert sorted(r["geo_type"] for r in out.collect()) == ["P", "Q"]
+
+
 def test_drop_malformed_is_projection_independent(spark, tmp_path):
     # Made-up ride lines: a short record, text in a coordinate, a quoted comma.
     lines = [
