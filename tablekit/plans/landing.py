@@ -239,3 +239,18 @@ def json_key_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landing table and flatten all its JSON records into one table."""
     return flatten_landing_json(_landing(spark, data_dir))
+
+
+def landing_json_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landing table and list JSON records refused by the flattening."""
+    return landing_json_rejects(_landing(spark, data_dir))
+
+
+def zipped_csv_problems_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landing table and report archives that give no trip rows."""
+    return zipped_csv_problems(_landing(spark, data_dir))
+
+
+def invalid_json_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landing table and report empty or invalid JSON documents."""
+    return invalid_json_files(_landing(spark, data_dir))

@@ -133,3 +133,8 @@ def listing_hottest_readings_job(spark: SparkSession, data_dir: str) -> DataFram
     return listing_hottest_readings(
         read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "weather_readings")
     )
+
+
+def pages_without_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``listings`` and report pages that list no file with the wanted time and size."""
+    return pages_without_match(read_table(spark, data_dir, "listings"))

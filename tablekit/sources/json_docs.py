@@ -443,9 +443,14 @@ def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.Data
     fs, root = _filesystem(out_root)
     for batch in batches:
         out: dict[str, list] = {k: [] for k in ("source_path", "csv_path", "header", "rows", "error")}
-        for path, rel, content in zip(batch["path"], batch["relative"], batch["content"]):
+        contents = batch["content"] if "content" in batch else [None] * len(batch)
+        for path, rel, content in zip(batch["path"], batch["relative"], contents):
             csv_rel = rel[: -len(".json")] + ".csv" if rel.endswith(".json") else rel + ".csv"
             try:
+                if content is None:
+                    src_fs, src = _filesystem(path)
+                    with src_fs.open_input_stream(src, compression=None) as stream:
+                        content = stream.read()
                 header, rows = document_csv(content)
             except (ValueError, UnicodeDecodeError) as exc:
                 for k, v in zip(out, (rel, csv_rel, None, None, f"{type(exc).__name__}: {exc}")):
@@ -470,11 +475,13 @@ def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.Data
 def json_tree_to_csv(files: DataFrame, out_root: str) -> DataFrame:
     """Write one flattened CSV per JSON file under ``out_root``, mirroring ``relative`` paths.
 
-    ``files`` has ``path``, ``relative`` (the path below the tree's root) and
-    ``content``. Each file is converted by one task and written under a
-    temporary name, then moved onto its final name, so a rerun replaces a
-    file instead of appending. Returns ``(source_path, csv_path, header,
-    rows, error)``; empty or invalid files get an error and no CSV.
+    ``files`` has ``path``, ``relative`` (the path below the tree's root) and,
+    optionally, ``content``; without it each task reads its files itself, so
+    the bytes never cross a shuffle. Each file is converted by one task and
+    written under a temporary name, then moved onto its final name, so a rerun
+    replaces a file instead of appending. Returns ``(source_path, csv_path,
+    header, rows, error)``; empty or invalid files get an error and no CSV.
     """
     schema = "source_path string, csv_path string, header string, rows bigint, error string"
-    return files.select("path", "relative", "content").mapInPandas(lambda it: _convert(it, out_root), schema)
+    cols = ["path", "relative"] + (["content"] if "content" in files.columns else [])
+    return files.select(*cols).mapInPandas(lambda it: _convert(it, out_root), schema)

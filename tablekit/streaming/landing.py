@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.sinks.files import path_exists
-from tablekit.sources.files import discover_files, read_file_bytes
+from tablekit.sources.files import discover_files
 from tablekit.sources.json_docs import json_tree_to_csv
 
 RESULT_COLUMNS = ["source_path", "csv_path", "header", "rows", "error"]
@@ -31,21 +31,19 @@ def pending_files(spark: SparkSession, root: str, record_path: str, folder_marke
     return listing
 
 
-def convert_batch(spark: SparkSession, root: str, out_root: str, record_path: str, files_per_batch: int) -> int:
+def convert_batch(spark: SparkSession, root: str, out_root: str, record_path: str, files_per_batch: int) -> bool:
     """One micro-batch: convert up to ``files_per_batch`` of the oldest pending files.
 
-    Returns how many files it converted (0 when nothing was pending).
+    Returns whether anything was pending. The conversions and their record
+    rows are one Spark job whose output is committed to the record at once.
     """
-    pending = pending_files(spark, root, record_path)
-    batch = pending.orderBy("modified", "relative").limit(files_per_batch)
-    converted = json_tree_to_csv(read_file_bytes(batch), out_root).select(*RESULT_COLUMNS)
-    staged = f"{record_path}.batch"
-    converted.write.mode("overwrite").parquet(staged)
-    written = spark.read.parquet(staged)
-    n = written.count()
-    if n:
-        written.write.mode("append").parquet(record_path)
-    return n
+    batch = pending_files(spark, root, record_path).orderBy("modified", "relative").limit(files_per_batch)
+    if batch.isEmpty():
+        return False
+    spread = batch.repartition(spark.sparkContext.defaultParallelism)
+    converted = json_tree_to_csv(spread, out_root).select(*RESULT_COLUMNS)
+    converted.write.mode("append").parquet(record_path)
+    return True
 
 
 def watch_json_landing(
@@ -59,7 +57,7 @@ def watch_json_landing(
     """Run micro-batches until no file is pending (or ``max_batches`` ran); return the record."""
     batches = 0
     while max_batches is None or batches < max_batches:
-        if convert_batch(spark, root, out_root, record_path, files_per_batch) == 0:
+        if not convert_batch(spark, root, out_root, record_path, files_per_batch):
             break
         batches += 1
     if not path_exists(spark, record_path):
