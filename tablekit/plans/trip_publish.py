@@ -1,8 +1,9 @@
 """Publishing the trip reports: named CSV files and a date-partitioned dataset.
 
-The trip rows are parsed once and written as a Parquet table in the shared
-work folder; every report then reads that table, so the raw export is scanned
-a single time and a lost executor only recomputes from the written table.
+For the seven-report job the trip rows are parsed once and written as a
+Parquet table in the shared work folder; every report then reads that table's
+typed columns, so the raw export is scanned and parsed a single time and a
+lost executor only recomputes from the written table.
 """
 
 from __future__ import annotations
@@ -56,13 +57,15 @@ def write_parquet_partitioned(trips: DataFrame, path: str) -> DataFrame:
 def trip_reports(trips: DataFrame, folder: str, work: str) -> DataFrame:
     """Compute the seven trip reports from one parse of the trips and publish each as a CSV.
 
-    The trip columns are written once as Parquet under ``work`` and all
-    reports read from there. Returns one row per report: file name and the
+    The trips are parsed once (numeric duration, date, month, age) and
+    written as Parquet under ``work``; every report reads those typed columns,
+    so neither the parsing nor the source scan is repeated, and a lost
+    executor recomputes from the written table. Returns one row per report: file name and the
     number of data rows in the published file, counted from the file itself.
     """
     spark = trips.sparkSession
-    staged = f"{work.rstrip('/')}/trips"
-    trips.select(*T.TRIP_COLUMNS).write.mode("errorifexists").parquet(staged)
+    staged = f"{work.rstrip('/')}/typed_trips"
+    T.typed_trips(trips).write.mode("errorifexists").parquet(staged)
     source = spark.read.parquet(staged)
     counts = []
     for file_name, query, order in REPORTS:

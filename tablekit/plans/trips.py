@@ -52,6 +52,25 @@ def typed_trips(trips: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     )
 
 
+def _duration(trips: DataFrame):
+    """Trip duration in seconds: the parsed column when present, else parsed from text."""
+    return F.col("duration") if "duration" in trips.columns else clean_number("tripduration")
+
+
+def _date(trips: DataFrame):
+    """Start date: the parsed column when present, else derived from ``start_time``."""
+    return F.col("date") if "date" in trips.columns else F.to_date("start_time")
+
+
+def _month(trips: DataFrame):
+    """Start month number: the parsed column when present, else derived."""
+    return F.col("month") if "month" in trips.columns else F.month("start_time").cast("int")
+
+
+def _age(trips: DataFrame, as_of_year: int):
+    return F.col("age") if "age" in trips.columns else age("birthyear", as_of_year)
+
+
 # --- parsed rows -----------------------------------------------------------
 
 def parsed_trips(trips: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -92,7 +111,7 @@ GROUP BY ALL
 
 def daily_avg_duration(trips: DataFrame) -> DataFrame:
     """Mean trip duration in seconds per start date."""
-    t = trips.select(F.to_date("start_time").alias("date"), clean_number("tripduration").alias("d"))
+    t = trips.select(_date(trips).alias("date"), _duration(trips).alias("d"))
     return t.groupBy("date").agg(F.avg("d").alias("avgtripduration"))
 
 
@@ -104,7 +123,7 @@ FROM trips GROUP BY 1
 
 def daily_trip_count(trips: DataFrame) -> DataFrame:
     """Trips with a known trip id per start date (dates whose ids are all null give 0)."""
-    return daily_counts(trips, F.to_date("start_time"), count_of="trip_id", name="num_trips")
+    return daily_counts(trips, _date(trips), count_of="trip_id", name="num_trips")
 
 
 DAILY_TRIP_COUNT_SQL = """
@@ -113,7 +132,7 @@ SELECT CAST(start_time AS DATE) AS date, COUNT(trip_id) AS num_trips FROM trips
 
 
 def _daily_rows(trips: DataFrame) -> DataFrame:
-    return daily_counts(trips, F.to_date("start_time"), name="trips")
+    return daily_counts(trips, _date(trips), name="trips")
 
 
 def weekly_trip_stats(trips: DataFrame) -> DataFrame:
@@ -146,7 +165,7 @@ FROM d a LEFT JOIN d b ON b.date = a.date - INTERVAL 7 DAY
 def monthly_station_counts(trips: DataFrame) -> DataFrame:
     """Trips per (month number, start station name); years are not separated."""
     return trips.groupBy(
-        F.month("start_time").cast("int").alias("month"), "from_station_name"
+        _month(trips).alias("month"), "from_station_name"
     ).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
@@ -174,7 +193,7 @@ def daily_top_stations(trips: DataFrame, days: int = 14, top: int = 3) -> DataFr
     The last date is a scalar subquery, so the plan stays lazy and the filter
     runs before the aggregate.
     """
-    dated = trips.select(F.to_date("start_time").alias("date"), "from_station_name")
+    dated = trips.select(_date(trips).alias("date"), "from_station_name")
     last = dated.select(F.max("date")).scalar()
     recent = dated.where(F.col("date") > F.date_sub(last, days))
     counts = recent.groupBy("date", "from_station_name").agg(F.count(F.lit(1)).alias("trip_count"))
@@ -196,7 +215,7 @@ SELECT date, from_station_name, trip_count FROM (
 
 def gender_avg_duration(trips: DataFrame) -> DataFrame:
     """Mean trip duration per gender value, null forming its own group."""
-    return trips.groupBy("gender").agg(F.avg(clean_number("tripduration")).alias("genderduration"))
+    return trips.groupBy("gender").agg(F.avg(_duration(trips)).alias("genderduration"))
 
 
 GENDER_AVG_DURATION_SQL = f"""
@@ -227,9 +246,9 @@ _WHOLE_TRIP = [
 def _aged_trips(trips: DataFrame, as_of_year: int) -> DataFrame:
     return trips.where(F.col("birthyear").isNotNull()).select(
         *TRIP_COLUMNS[:4],
-        clean_number("tripduration").alias("tripduration"),
+        _duration(trips).alias("tripduration"),
         *TRIP_COLUMNS[5:],
-        age("birthyear", as_of_year).alias("age"),
+        _age(trips, as_of_year).alias("age"),
     )
 
 
@@ -276,7 +295,7 @@ def top_routes(trips: DataFrame, n: int = 20) -> DataFrame:
     routes = (
         trips.where(F.col("to_station_id").isNotNull())
         .groupBy("from_station_id", "to_station_id")
-        .agg(F.count(F.lit(1)).alias("trips"), F.avg(clean_number("tripduration")).alias("avg_duration"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg(_duration(trips)).alias("avg_duration"))
     )
     order = [F.col("trips").desc(), F.col("from_station_id").asc(), F.col("to_station_id").asc()]
     return top_rows(routes, order, n)
@@ -292,7 +311,7 @@ ORDER BY trips DESC, from_station_id, to_station_id LIMIT 20
 def hourly_trip_profile(trips: DataFrame) -> DataFrame:
     """Trips and mean duration per (rider type, hour of day)."""
     return trips.groupBy("usertype", F.hour("start_time").cast("int").alias("hour")).agg(
-        F.count(F.lit(1)).alias("trips"), F.avg(clean_number("tripduration")).alias("avg_duration")
+        F.count(F.lit(1)).alias("trips"), F.avg(_duration(trips)).alias("avg_duration")
     )
 
 
@@ -427,7 +446,7 @@ def trip_duration_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataF
     is partial before the shuffle; with ``accuracy`` 10,000 the rank error is
     at most n / 10,000 and every result is an actual duration.
     """
-    t = trips.select(F.to_date("start_time").alias("date"), clean_number("tripduration").alias("d")).where(
+    t = trips.select(_date(trips).alias("date"), _duration(trips).alias("d")).where(
         F.col("d").isNotNull()
     )
     q = F.percentile_approx("d", [0.5, 0.9, 0.99], accuracy)
@@ -444,7 +463,7 @@ def distinct_bikes_per_station(trips: DataFrame) -> DataFrame:
     side and counts per group, which meets any error bound, including exact
     counts for small groups that a HyperLogLog sketch cannot promise.
     """
-    return trips.groupBy("from_station_id", F.month("start_time").cast("int").alias("month")).agg(
+    return trips.groupBy("from_station_id", _month(trips).alias("month")).agg(
         F.count(F.lit(1)).alias("trips"), F.count_distinct("bikeid").alias("bikes")
     )
 

@@ -51,6 +51,13 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
+    checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    if checksummed.isInstance(fs):
+        # A local file system keeps .crc side files; move the data file alone.
+        raw = fs.getRawFileSystem()
+        if not raw.rename(src, dst):
+            raise OSError(f"could not move {source} to {target}")
+        return
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
     overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)

@@ -12,6 +12,7 @@ import csv
 import io
 import json
 import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -461,7 +462,7 @@ def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.Data
             writer.writerow(header)
             writer.writerows([["" if v is None else v for v in r] for r in rows])
             target = posixpath.join(root, csv_rel)
-            temp = target + ".inprogress"
+            temp = f"{target}.{uuid.uuid4().hex}.inprogress"
             fs.create_dir(posixpath.dirname(target), recursive=True)
             with fs.open_output_stream(temp, compression=None) as stream:
                 stream.write(buffer.getvalue().encode("utf-8"))
