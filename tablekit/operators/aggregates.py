@@ -56,21 +56,24 @@ def week_over_week(
     how: str = "inner",
     days: int = 7,
 ) -> DataFrame:
-    """Join each date's count with the count ``days`` calendar days earlier.
+    """Each date's count beside the count ``days`` calendar days earlier.
 
     Pairs by calendar date, not by position, so missing days never shift the
-    comparison. ``how='inner'`` keeps only dates whose earlier date has a
+    comparison: a range window over the day number looks exactly ``days``
+    back. The daily table has one row per date (bounded by the calendar, not
+    by the data), so this single window partition is small, and the fact
+    table behind ``daily`` is scanned once instead of once per side of a
+    self-join. ``how='inner'`` keeps only dates whose earlier date has a
     count; ``how='left'`` keeps every date with nulls.
     """
-    earlier = daily.select(
-        F.date_add("date", days).alias("date"), F.col(count).alias(last_name)
-    )
-    return daily.join(earlier, "date", how).select(
-        "date",
-        count,
-        last_name,
-        (F.col(count) - F.col(last_name)).alias(diff_name),
-    )
+    day = F.unix_date(F.col("date"))
+    earlier = F.max(F.col(count)).over(Window.orderBy(day).rangeBetween(-days, -days))
+    out = daily.select("date", count, earlier.alias(last_name))
+    if how == "inner":
+        out = out.where(F.col(last_name).isNotNull())
+    elif how != "left":
+        raise ValueError("how must be 'inner' or 'left'")
+    return out.withColumn(diff_name, F.col(count) - F.col(last_name))
 
 
 def ranked_within(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import brand, file_date, hash_key
@@ -56,14 +56,16 @@ FROM drive_stats
 def model_capacity_rank(drives: DataFrame) -> DataFrame:
     """Models ranked by their largest capacity, largest first, as a table to join back.
 
-    One aggregate per model; the dense rank then runs over one row per model.
+    One aggregate per model; the dense rank then runs over that table, one
+    row per model (a catalogue of products, not the telemetry rows).
     """
     per_model = (
         drives.where(F.col("model").isNotNull())
         .groupBy("model")
         .agg(F.max("capacity_bytes").alias("capacity_bytes"))
     )
-    return dense_rank_desc(per_model, "capacity_bytes", "storage_ranking")
+    rank = F.dense_rank().over(Window.orderBy(F.col("capacity_bytes").desc_nulls_last()))
+    return per_model.withColumn("storage_ranking", rank.cast("int"))
 
 
 MODEL_CAPACITY_RANK_SQL = """

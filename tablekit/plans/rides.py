@@ -112,24 +112,24 @@ FROM d a JOIN d b ON b.date = a.date - INTERVAL 7 DAY
 
 
 def ride_trends(rides: DataFrame) -> DataFrame:
-    """Daily counts with their ISO week's statistics and the change from a week earlier."""
+    """Daily counts with their ISO week's statistics and the change from a week earlier.
+
+    One scan and one aggregate give the daily table; the weekly statistics
+    and the week-earlier count are windows over that calendar-sized table.
+    """
     daily = daily_ride_count(rides).select(
         "date", "ride_count", iso_year("date").alias("iso_year"), iso_week("date").alias("iso_week")
     )
     week = Window.partitionBy("iso_year", "iso_week")
-    with_week = daily.select(
-        "*",
+    a_week_earlier = Window.orderBy(F.unix_date("date")).rangeBetween(-7, -7)
+    last = F.max("ride_count").over(a_week_earlier)
+    return daily.select(
+        "date", "ride_count", "iso_year", "iso_week",
         F.avg("ride_count").over(week).alias("avg_rides"),
         F.max("ride_count").over(week).alias("max_rides"),
         F.min("ride_count").over(week).alias("min_rides"),
-    )
-    earlier = daily.select(
-        F.date_add("date", 7).alias("date"), F.col("ride_count").alias("ride_count_last_week")
-    )
-    return with_week.join(earlier, "date", "left").select(
-        "date", "ride_count", "iso_year", "iso_week", "avg_rides", "max_rides", "min_rides",
-        "ride_count_last_week",
-        (F.col("ride_count") - F.col("ride_count_last_week")).alias("diff_from_last_week"),
+        last.alias("ride_count_last_week"),
+        (F.col("ride_count") - last).alias("diff_from_last_week"),
     )
 
 

@@ -325,20 +325,19 @@ FROM trips GROUP BY 1, 2
 def station_name_variants(trips: DataFrame) -> DataFrame:
     """Station ids seen with two or more names, with the trip ends using each name.
 
-    Both trip ends are counted per (id, name) before the union, so the union
-    and the per-id window only see one row per name.
+    One scan: each trip gives its two (id, name) ends, which are counted per
+    (id, name) on the map side, so the per-id window only sees one row per
+    name.
     """
-    starts = trips.groupBy(
-        F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("station_name")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    ends = trips.groupBy(
-        F.col("to_station_id").alias("station_id"), F.col("to_station_name").alias("station_name")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    ends = F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("station_name")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.col("to_station_name").alias("station_name")),
+    )
     pairs = (
-        starts.unionByName(ends)
+        trips.select(F.inline(ends))
         .where(F.col("station_id").isNotNull() & F.col("station_name").isNotNull())
         .groupBy("station_id", "station_name")
-        .agg(F.sum("n").alias("trips"))
+        .agg(F.count(F.lit(1)).alias("trips"))
     )
     names = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
     return pairs.withColumn("_names", names).where(F.col("_names") >= 2).drop("_names")

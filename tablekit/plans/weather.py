@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import strict_decimal
 from tablekit.operators import rows_at_group_max
-from tablekit.session import read_table
+from tablekit.session import materialize, read_table
 from tablekit.sources.html import extract_html_table
 
 READING_COLUMNS = [
@@ -89,11 +89,12 @@ def listing_hottest_readings(
 ) -> DataFrame:
     """For each page's matched file, its readings at the file's highest temperature.
 
-    The matches (one per page) are joined to the readings on the file name,
-    so only the named files' readings are read into the maximum step.
+    The pages are parsed once and their matches (one row per page) written
+    to the checkpoint folder; they are joined to the readings on the file
+    name, so only the named files' readings reach the maximum step.
     """
-    matched = first_listing_match(listings, modified, size).select(
-        "page_url", F.col("name").alias("file_name")
+    matched = materialize(
+        first_listing_match(listings, modified, size).select("page_url", F.col("name").alias("file_name"))
     )
     joined = readings.join(matched, "file_name")
     hottest = rows_at_group_max(joined, ["page_url", "file_name"], temperature())
