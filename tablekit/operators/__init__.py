@@ -8,7 +8,7 @@ from tablekit.operators.aggregates import (
     weekly_stats,
 )
 from tablekit.operators.ranking import dense_rank_desc, with_previous
-from tablekit.operators.rows import count_copies, rows_at_group_max, top_rows
+from tablekit.operators.rows import count_copies, rows_at_group_max, top_rows, with_columns_once
 
 __all__ = [
     "count_copies",
@@ -20,5 +20,6 @@ __all__ = [
     "top_rows",
     "week_over_week",
     "weekly_stats",
+    "with_columns_once",
     "with_previous",
 ]

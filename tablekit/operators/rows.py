@@ -41,3 +41,17 @@ def rows_at_group_max(
 def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows in a total ``order``; Spark plans a per-task top-n and merge."""
     return df.orderBy(*order).limit(n)
+
+
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add (or replace) columns whose expressions are evaluated once per row.
+
+    Catalyst folds projections together and copies a projected expression
+    into every later reference, so an expensive parse used five times is run
+    five times per row. Computing the new columns inside a one-element
+    ``inline`` generator keeps them a single step; later expressions read
+    the results.
+    """
+    keep = [c for c in df.columns if c not in columns]
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*keep, F.inline(F.array(packed)))

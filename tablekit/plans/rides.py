@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import iso_week, iso_year, parse_timestamp, seconds_between
-from tablekit.operators import daily_counts, ranked_within, week_over_week, weekly_stats
+from tablekit.operators import daily_counts, ranked_within, week_over_week, weekly_stats, with_columns_once
 from tablekit.quality.expectations import (
     between,
     expect_between,
@@ -35,14 +35,13 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_rides(rides: DataFrame) -> DataFrame:
     """Rides with ``started``/``ended`` timestamps, start ``date`` and ``duration_seconds``."""
-    started = parse_timestamp("started_at")
-    ended = parse_timestamp("ended_at")
-    return rides.select(
+    parsed = with_columns_once(
+        rides, {"started": parse_timestamp("started_at"), "ended": parse_timestamp("ended_at")}
+    )
+    return parsed.select(
         "*",
-        started.alias("started"),
-        ended.alias("ended"),
-        F.to_date(started).alias("date"),
-        seconds_between(started, ended).alias("duration_seconds"),
+        F.to_date("started").alias("date"),
+        seconds_between("started", "ended").alias("duration_seconds"),
     )
 
 

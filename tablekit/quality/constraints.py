@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions import parse_slash_date, strict_int, trimmed_or_null
+from tablekit.operators import with_columns_once
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,8 @@ RETAIL_TABLES = (PRODUCTS, CUSTOMERS, TRANSACTIONS)
 def trim_all(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Trim every (or the given) text column; empty text becomes null."""
     columns = list(columns or df.columns)
-    return df.select(*[trimmed_or_null(c).alias(c) if c in columns else F.col(c) for c in df.columns])
+    trimmed = with_columns_once(df, {c: trimmed_or_null(c) for c in columns})
+    return trimmed.select(*df.columns)
 
 
 def typed_value(spec: ColumnSpec, c: Column) -> Column:
@@ -159,12 +161,13 @@ def missing_counts(trimmed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def type_violations(trimmed: DataFrame, spec: TableSpec) -> DataFrame:
     """Values that do not fit their column type or length, counted per distinct value."""
+    judged = with_columns_once(trimmed, {f"_rule_{c.name}": type_problem(c, F.col(c.name)) for c in spec.columns})
     found = F.array(*[
         F.struct(F.lit(c.name).alias("column_name"), F.col(c.name).alias("bad_value"),
-                 type_problem(c, F.col(c.name)).alias("rule"))
+                 F.col(f"_rule_{c.name}").alias("rule"))
         for c in spec.columns
     ])
-    bad = trimmed.select(F.explode(F.filter(found, lambda s: s["rule"].isNotNull())).alias("v"))
+    bad = judged.select(F.explode(F.filter(found, lambda s: s["rule"].isNotNull())).alias("v"))
     return bad.groupBy("v.column_name", "v.bad_value", "v.rule").agg(
         F.count(F.lit(1)).alias("rows")
     ).select(F.lit(spec.name).alias("table_name"), "column_name", "bad_value", "rule", "rows")

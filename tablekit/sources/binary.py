@@ -5,8 +5,10 @@ by ``spark.read.format("binaryFile")`` or a landing table, and expands it on
 the executors with ``mapInPandas``. Files are independent, so the work spreads
 over the partitions of the file table; within a task every file is streamed
 (gzip members, ZIP members, CSV records) and rows leave in bounded batches,
-so no file's expansion is held whole in memory. Failures become rows with an
-``error`` text instead of failing the job.
+so no file's expansion is held whole in memory; the Arrow batches that carry
+files into a task are bounded in bytes by Spark
+(``spark.sql.execution.arrow.maxBytesPerBatch``). Failures become rows with
+an ``error`` text instead of failing the job.
 """
 
 from __future__ import annotations
