@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions import strict_long, strip_ws
-from tablekit.quality.constraints import RETAIL_TABLES, TableSpec, trim_all, typed, violation_flags
+from tablekit.quality.constraints import (
+    CUSTOMERS,
+    PRODUCTS,
+    RETAIL_TABLES,
+    TRANSACTIONS,
+    TableSpec,
+    trim_all,
+    typed,
+    violation_flags,
+)
 from tablekit.session import read_table, work_dir
 from tablekit.sinks.files import path_exists
 
@@ -128,6 +137,70 @@ def constrained_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return constrained_load(spark, _retail_sources(spark, data_dir), warehouse)
 
 
+def _int_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+
+def _date_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({c}, '%Y/%m/%d') AS DATE) END")
+
+
+def _violations_sql(spec: TableSpec, source: str, parents: dict[str, str]) -> str:
+    """SQL counting rows and rule-breaking rows of one load file into empty target tables."""
+    trimmed = ", ".join(f"NULLIF(trim({c.name}), '') AS {c.name}" for c in spec.columns)
+    typed_cols = ", ".join(
+        (_int_sql(c.name) if c.type == "int" else _date_sql(c.name) if c.type == "date" else c.name)
+        + f" AS t_{c.name}"
+        for c in spec.columns
+    )
+    rules = [f"{spec.key} IS NULL", f"t_{spec.key} IN (SELECT k FROM dup)"]
+    for c in spec.columns:
+        if c.required:
+            rules.append(f"{c.name} IS NULL")
+        if c.type in ("int", "date"):
+            rules.append(f"({c.name} IS NOT NULL AND t_{c.name} IS NULL)")
+        elif c.max_length is not None:
+            rules.append(f"length({c.name}) > {c.max_length}")
+    for _, check in spec.checks:
+        rules.append(f"COALESCE(NOT ({check.replace('quantity', 't_quantity')}), FALSE)")
+    for ref in spec.references:
+        rules.append(f"(t_{ref.column} IS NOT NULL AND t_{ref.column} NOT IN (SELECT k FROM {parents[ref.parent]}))")
+    return f"""
+(WITH tr AS (SELECT {trimmed} FROM {source}),
+ty AS (SELECT *, {typed_cols} FROM tr),
+dup AS (SELECT t_{spec.key} AS k FROM ty WHERE t_{spec.key} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE {" OR ".join(rules)}) AS bad FROM ty)"""
+
+
+def _keys_sql(spec: TableSpec, source: str) -> str:
+    key_type = next(c for c in spec.columns if c.name == spec.key)
+    k = _int_sql(f"NULLIF(trim({spec.key}), '')") if key_type.type == "int" else f"NULLIF(trim({spec.key}), '')"
+    return f"(SELECT {k} AS k FROM {source})"
+
+
+# Reference SQL for a first load into empty tables: each file's rows and
+# rule-breaking rows, and the status that follows from them, parents first.
+CONSTRAINED_LOAD_SQL = f"""
+WITH pk AS {_keys_sql(PRODUCTS, 'products')},
+ck AS {_keys_sql(CUSTOMERS, 'accounts')},
+p AS {_violations_sql(PRODUCTS, 'products', {})},
+c AS {_violations_sql(CUSTOMERS, 'accounts', {})},
+t AS {_violations_sql(TRANSACTIONS, 'purchases', {'products': 'pk', 'customers': 'ck'})}
+SELECT 'products' AS table_name, CASE WHEN p.bad = 0 THEN 'loaded' ELSE 'rejected' END AS status,
+       p.n AS rows_read, CASE WHEN p.bad = 0 THEN p.n ELSE 0 END AS rows_loaded, p.bad AS violating_rows FROM p
+UNION ALL
+SELECT 'customers', CASE WHEN c.bad = 0 THEN 'loaded' ELSE 'rejected' END, c.n,
+       CASE WHEN c.bad = 0 THEN c.n ELSE 0 END, c.bad FROM c
+UNION ALL
+SELECT 'transactions',
+       CASE WHEN p.bad > 0 OR c.bad > 0 THEN 'skipped' WHEN t.bad = 0 THEN 'loaded' ELSE 'rejected' END, t.n,
+       CASE WHEN p.bad = 0 AND c.bad = 0 AND t.bad = 0 THEN t.n ELSE 0 END,
+       CASE WHEN p.bad > 0 OR c.bad > 0 THEN NULL ELSE t.bad END
+FROM t, p, c
+"""
+
+
 def constrained_load_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load twice on the same files; the second run's status shows nothing loads twice."""
     warehouse = work_dir(spark, "retail-warehouse")

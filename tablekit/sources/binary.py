@@ -208,7 +208,7 @@ def _csv_records(
                         continue
                     try:
                         with zf.open(info) as raw:
-                            text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                            text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
                             reader = csv.reader(text)
                             header = next(reader, None)
                             if header is None:
@@ -254,7 +254,7 @@ def _csv_report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             continue
                         members += 1
                         with zf.open(info) as raw:
-                            reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=""))
+                            reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline=""))
                             if next(reader, None) is not None:
                                 data_rows += sum(1 for _ in reader)
                 if members == 0:

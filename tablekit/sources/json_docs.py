@@ -467,7 +467,8 @@ def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.Data
             with fs.open_output_stream(temp, compression=None) as stream:
                 stream.write(buffer.getvalue().encode("utf-8"))
             fs.move(temp, target)
-            for k, v in zip(out, (rel, csv_rel, ",".join(header), len(rows), None)):
+            header_line = buffer.getvalue().split("\n", 1)[0] if header else ""
+            for k, v in zip(out, (rel, csv_rel, header_line, len(rows), None)):
                 out[k].append(v)
         if any(out.values()):
             yield pd.DataFrame(out)
