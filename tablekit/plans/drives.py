@@ -9,8 +9,6 @@ the rows themselves.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +16,6 @@ from tablekit.functions import brand, file_date, hash_key
 from tablekit.operators import dense_rank_desc
 from tablekit.session import read_table
 
-SMART_COLUMN = re.compile(r"^smart_(\d+)_(normalized|raw)$")
-
-
 def _drives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drive_stats")
 
@@ -220,41 +215,32 @@ FROM s GROUP BY 1
 def smart_column_profile(drives: DataFrame) -> DataFrame:
     """Fill rate, range and model coverage of every SMART column.
 
-    Each row is turned into its non-null (column number, value) pairs inside
-    the scan stage, so mostly-empty columns cost nothing; a partial aggregate
-    per (column, model) shrinks that to one row per model and column before
-    the shuffle, and a second aggregate gives the totals. Columns that are
-    never filled still get a row from the table's schema.
+    One pass over the telemetry: a wide aggregate per model keeps a count,
+    minimum and maximum for every SMART column (partial aggregation before
+    the shuffle, one accumulator update per value), leaving one row per
+    model. Only that small table is unpivoted with ``stack`` into
+    (column, model) rows, and a second aggregate gives each column's totals
+    and the number of models that fill it.
     """
     cols = smart_columns(drives)
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("bigint").alias("v"))
-                      for i, c in enumerate(cols)])
-    filled = drives.select(
-        "model", F.explode(F.filter(pairs, lambda p: p["v"].isNotNull())).alias("p")
-    ).select("model", "p.i", "p.v")
-    per_model = filled.groupBy("i", "model").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    per_model = drives.groupBy("model").agg(
+        *[a for i, c in enumerate(cols) for a in (
+            F.count(c).alias(f"n{i}"), F.min(c).cast("bigint").alias(f"lo{i}"),
+            F.max(c).cast("bigint").alias(f"hi{i}"))]
     )
-    totals = per_model.groupBy("i").agg(
+    triples = ", ".join(f"'{c}', n{i}, lo{i}, hi{i}" for i, c in enumerate(cols))
+    long = per_model.selectExpr("model", f"stack({len(cols)}, {triples}) AS (column, n, lo, hi)")
+    totals = long.groupBy("column").agg(
         F.sum("n").cast("bigint").alias("non_null"),
         F.min("lo").alias("min_value"),
         F.max("hi").alias("max_value"),
-        F.count("model").cast("bigint").alias("models"),
+        F.count_if(F.col("model").isNotNull() & (F.col("n") > 0)).cast("bigint").alias("models"),
     )
-    meta = []
-    for i, c in enumerate(cols):
-        attribute, kind = SMART_COLUMN.match(c).groups()
-        meta.append(F.struct(
-            F.lit(i).alias("i"), F.lit(c).alias("column"),
-            F.lit(int(attribute)).alias("attribute"), F.lit(kind).alias("kind"),
-        ))
-    spark = drives.sparkSession
-    columns = spark.range(1).select(F.inline(F.array(*meta)))
-    return columns.join(totals, "i", "left").select(
-        "column", "attribute", "kind",
-        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
-        "min_value", "max_value",
-        F.coalesce("models", F.lit(0)).cast("bigint").alias("models"),
+    return totals.select(
+        "column",
+        F.regexp_extract("column", r"^smart_([0-9]+)_", 1).cast("int").alias("attribute"),
+        F.regexp_extract("column", r"_(normalized|raw)$", 1).alias("kind"),
+        "non_null", "min_value", "max_value", "models",
     )
 
 
