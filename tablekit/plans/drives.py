@@ -16,6 +16,7 @@ from tablekit.functions import brand, file_date, hash_key
 from tablekit.operators import dense_rank_desc
 from tablekit.session import read_table
 
+
 def _drives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drive_stats")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.functions import age, clean_number, iso_week, iso_year, seconds_between
+from tablekit.functions import age, clean_number, seconds_between
 from tablekit.operators import (
     count_copies,
     daily_counts,
