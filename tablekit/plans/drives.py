@@ -258,15 +258,29 @@ FROM u GROUP BY col
 
 # --- source files --------------------------------------------------------------
 
+def source_file_name():
+    """Base name of the file each row was read from, decoded from the scan's metadata.
+
+    ``_metadata.file_path`` is percent-encoded, so ``+`` is protected before
+    decoding and names keep their spaces and plus signs.
+    """
+    encoded = F.substring_index(F.col("_metadata.file_path"), "/", -1)
+    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+
+
+def with_source_file(df: DataFrame) -> DataFrame:
+    """Add ``source_file`` and ``file_date`` (the date in the file name) to rows read from files."""
+    named = df.withColumn("source_file", source_file_name())
+    return named.withColumn("file_date", file_date("source_file"))
+
+
 def source_files(df: DataFrame) -> DataFrame:
     """Rows per source file, with the file's base name and the date in its name.
 
     Takes a frame read from files; ``_metadata.file_path`` is percent-encoded,
     so the base name is decoded (with ``+`` protected first).
     """
-    encoded = F.substring_index(F.col("_metadata.file_path"), "/", -1)
-    name = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
-    named = df.select(name.alias("source_file"))
+    named = df.select(source_file_name().alias("source_file"))
     return named.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
         "source_file", file_date("source_file").alias("file_date"), "rows"
     )

@@ -8,6 +8,9 @@ import json
 import zipfile
 import zlib
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tablekit.sources.binary import gzip_lines, unzip_members, wet_record_stats, zipped_csv_records, zipped_csv_report
 from tablekit.sources.csv_files import read_csv_by_name, read_csv_drop_malformed, read_padded_csv
 from tablekit.sources.html import first_table_rows
@@ -17,6 +20,7 @@ from tablekit.sources.json_docs import (
     flatten_record,
     flatten_rejects,
     json_key_profile,
+    parse_document,
     scan_json,
 )
 
@@ -165,3 +169,37 @@ def test_csv_types_by_name_and_padded_file(spark, tmp_path):
     import datetime as dt
 
     assert [tuple(r) for r in got] == [(7, "ann", None, dt.date(2020, 1, 31)), (None, "bo", "Apt 1", None)]
+
+
+_json_leaf = st.one_of(st.none(), st.booleans(), st.integers(-1000, 1000), st.text("abc_", max_size=3))
+_json_value = st.recursive(
+    _json_leaf,
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.sampled_from("abxy_"), inner, max_size=3)),
+    max_leaves=8,
+)
+_document = st.one_of(
+    st.dictionaries(st.sampled_from(["a", "b", "a_b", "c"]), _json_value, max_size=4),
+    st.lists(st.dictionaries(st.sampled_from(["a", "b", "a_b"]), _json_value, max_size=3), max_size=3),
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(_document, min_size=1, max_size=4))
+def test_flattening_keeps_every_record(spark, documents):
+    """Flattened rows plus refused records equal the records read, and values land in their columns."""
+    items = [(f"d/{i}.json", json.dumps(doc).encode()) for i, doc in enumerate(documents)]
+    files = files_frame(spark, items)
+    flat = flatten_json_records(files)
+    rejected = flatten_rejects(files).count()
+    records = sum(len(d) if isinstance(d, list) else 1 for d in documents)
+    rows = flat.collect()
+    assert len(rows) + rejected == records
+    by_key = {(r["path"], r["record_no"]): r for r in rows}
+    for i, doc in enumerate(documents):
+        for j, record in enumerate(doc if isinstance(doc, list) else [doc]):
+            pairs, collision = flatten_record(parse_document(json.dumps(record)))
+            if collision is not None:
+                continue
+            row = by_key[(f"d/{i}.json", j)]
+            for path, value in pairs:
+                assert row["_".join(map(str, path))] == value
