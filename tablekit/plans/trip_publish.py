@@ -8,6 +8,8 @@ lost executor only recomputes from the written table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,12 +69,17 @@ def trip_reports(trips: DataFrame, folder: str, work: str) -> DataFrame:
     staged = f"{work.rstrip('/')}/typed_trips"
     T.typed_trips(trips).write.mode("errorifexists").parquet(staged)
     source = spark.read.parquet(staged)
-    counts = []
-    for file_name, query, order in REPORTS:
-        report = getattr(T, query)(source)
-        path = publish_report(report, folder, file_name, order)
+
+    def publish(item):
+        file_name, query, order = item
+        path = publish_report(getattr(T, query)(source), folder, file_name, order)
         back = read_report_csv(spark, path)
-        counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(file_name).alias("report"), "rows"))
+        return back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(file_name).alias("report"), "rows")
+
+    # The reports are small, independent jobs; submitting them together lets
+    # Spark schedule their tasks side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        counts = list(pool.map(publish, REPORTS))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

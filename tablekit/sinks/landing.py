@@ -19,8 +19,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablekit.sinks.files import list_files, remove_own
+from tablekit.sinks.files import remove_own
 from tablekit.sources.binary import fetch_urls, new_run_id
 
 LANDED_SCHEMA = "url string, file_name string, member string, size bigint, is_csv boolean, error string"
@@ -117,10 +118,11 @@ def land_archives(fetched: DataFrame, landed: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, landed: str) -> DataFrame:
     """Every file under ``landed`` as ``(file_name, member, size)``: the archive folder and member path."""
-    root = landed.rstrip("/")
-    rows = []
-    for path, size, _ in list_files(spark, root):
-        relative = path.split(root.split(":", 1)[-1].rstrip("/") + "/", 1)[-1]
-        archive, _, member = relative.partition("/")
-        rows.append((archive, member, size))
-    return spark.createDataFrame(rows, "file_name string, member string, size bigint")
+    from tablekit.sources.files import list_tree
+
+    listing = list_tree(spark, landed)
+    return listing.select(
+        F.substring_index("relative", "/", 1).alias("file_name"),
+        F.expr("substring(relative, length(substring_index(relative, '/', 1)) + 2)").alias("member"),
+        "size",
+    )

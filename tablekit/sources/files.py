@@ -15,28 +15,67 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.sinks.files import list_files
+from tablekit.sinks.files import list_entries
 from tablekit.sinks.landing import _filesystem
 
 LISTING_SCHEMA = "path string, relative string, size bigint, modified timestamp_ntz"
 
 
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        out: dict[str, list] = {"path": [], "size": [], "modified_ms": []}
+        for folder in batch["folder"]:
+            fs, local = _filesystem(folder)
+            for info in fs.get_file_info(pafs.FileSelector(local, recursive=True)):
+                if info.type == pafs.FileType.File:
+                    out["path"].append(_as_uri(folder, local, info.path))
+                    out["size"].append(info.size)
+                    out["modified_ms"].append(int(info.mtime_ns // 1_000_000) if info.mtime_ns else None)
+        if out["path"]:
+            yield pd.DataFrame(out)
+
+
+def _as_uri(folder: str, local: str, found: str) -> str:
+    """Give a path found under ``local`` the same scheme prefix as ``folder``."""
+    prefix = folder[: len(folder) - len(local)] if folder.endswith(local) else ""
+    return prefix + found
+
+
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: full path, path relative to ``root``, size and modification time."""
+    """Every file under ``root``: full path, path relative to ``root``, size and modification time.
+
+    The driver lists only the root's own entries; each subfolder is walked
+    by an executor, so a landing area of millions of files is listed in
+    parallel and its listing never passes through the driver.
+    """
     root_path = root.rstrip("/")
-    rows = []
-    for path, size, modified_ms in list_files(spark, root_path):
-        local = path.split(":", 1)[-1] if path.startswith("file:") else path
-        local_root = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
-        relative = local[len(local_root.rstrip("/")) + 1:] if local.startswith(local_root) else local
-        rows.append((path, relative, size, modified_ms))
-    df = spark.createDataFrame(rows, "path string, relative string, size bigint, modified_ms bigint")
-    return df.select(
-        "path", "relative", "size",
+    top = list_entries(spark, root_path)
+    files = [(p, size, ms) for p, is_dir, size, ms in top if not is_dir]
+    folders = [(p,) for p, is_dir, _, _ in top if is_dir]
+    schema = "path string, size bigint, modified_ms bigint"
+    listing = spark.createDataFrame(files, schema)
+    if folders:
+        walked = (
+            spark.createDataFrame(folders, "folder string")
+            .repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
+            .mapInPandas(_walk, schema)
+        )
+        listing = listing.unionByName(walked)
+    base = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
+    local_path = F.regexp_replace(F.col("path"), r"^file:", "")
+    rel = F.regexp_replace(local_path, "^" + _regex_escape(base.rstrip("/")) + "/", "")
+    return listing.select(
+        "path", rel.alias("relative"), "size",
         F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified"),
     )
 
 
+def _regex_escape(text: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+
+
 def discover_files(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
     """Files under ``root`` at any depth whose last path segment matches ``pattern``.
 

@@ -203,3 +203,20 @@ def test_flattening_keeps_every_record(spark, documents):
             row = by_key[(f"d/{i}.json", j)]
             for path, value in pairs:
                 assert row["_".join(map(str, path))] == value
+
+
+def test_discover_files_keeps_hidden_and_empty_files(spark, tmp_path):
+    from tablekit.sources.files import discover_files, read_file_bytes
+
+    (tmp_path / "json" / "a" / "b").mkdir(parents=True)
+    (tmp_path / "json" / "top.json").write_text("{}")
+    (tmp_path / "json" / "a" / "_hidden.json").write_text('{"x": 1}')
+    (tmp_path / "json" / "a" / "b" / ".dot.json").write_text("[]")
+    (tmp_path / "json" / "a" / "b" / "empty.json").write_text("")
+    (tmp_path / "json" / "a" / "decoy.csv").write_text("a,b\n")
+    (tmp_path / "json" / "a" / "upper.JSON").write_text("{}")
+    found = discover_files(spark, str(tmp_path), "*.json")
+    got = sorted((r["relative"], r["size"]) for r in found.collect())
+    assert got == [("json/a/_hidden.json", 8), ("json/a/b/.dot.json", 2), ("json/a/b/empty.json", 0), ("json/top.json", 2)]
+    contents = {r["relative"]: bytes(r["content"]) for r in read_file_bytes(found).collect()}
+    assert contents["json/a/_hidden.json"] == b'{"x": 1}' and contents["json/a/b/empty.json"] == b""
