@@ -31,14 +31,19 @@ def weekly_stats(
     prefix: str,
     year_name: str = "year",
     week_name: str = "week",
+    use_iso_year: bool = True,
 ) -> DataFrame:
     """Mean, maximum and minimum of daily counts per ISO week.
 
-    Days without a count have no row and are not treated as zero. The input is
-    already one row per date, so this shuffle is bounded by the calendar.
+    The year is the ISO week-numbering year, so 2019-12-30 falls in week 1 of
+    2020; ``use_iso_year=False`` pairs the ISO week with the calendar year
+    instead. Days without a count have no row and are not treated as zero.
+    The input is already one row per date, so this shuffle is bounded by the
+    calendar.
     """
+    year = iso_year("date") if use_iso_year else F.year("date").cast("int")
     return (
-        daily.groupBy(iso_year("date").alias(year_name), iso_week("date").alias(week_name))
+        daily.groupBy(year.alias(year_name), iso_week("date").alias(week_name))
         .agg(
             F.avg(count).alias(f"avg_{prefix}"),
             F.max(count).alias(f"max_{prefix}"),

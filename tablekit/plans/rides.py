@@ -360,16 +360,29 @@ def duration_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_alerts(_rides(spark, data_dir))
 
 
-def ride_duration_quality(rides: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+class ExpectationFailed(RuntimeError):
+    """Raised when a checked result breaks its expectation and failing was requested."""
+
+
+def ride_duration_quality(
+    rides: DataFrame, out_path: str, fail_on_unexpected: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Daily valid-duration totals, written as Parquet and checked against the ride range.
 
     Writes the totals to ``out_path`` (replacing an earlier dataset) and
     returns ``(totals, validation)``: the written table read back, and the
     one-row result of checking ``total_duration_seconds`` between 60 and
-    86,400 inclusive. Checking never blocks the write; gate on ``success``
-    when a failing check must stop a pipeline.
+    86,400 inclusive. By default checking never blocks the write; with
+    ``fail_on_unexpected`` a failed check raises :class:`ExpectationFailed`
+    before anything is written.
     """
     totals = daily_valid_duration_totals(rides)
+    if fail_on_unexpected:
+        check = expect_between(totals, "total_duration_seconds", MIN_RIDE_SECONDS, MAX_RIDE_SECONDS).first()
+        if not check["success"]:
+            raise ExpectationFailed(
+                f"{check['unexpected_count']} daily totals outside {MIN_RIDE_SECONDS}..{MAX_RIDE_SECONDS} seconds"
+            )
     totals.write.mode("overwrite").parquet(out_path)
     written = rides.sparkSession.read.parquet(out_path)
     validation = expect_between(written, "total_duration_seconds", MIN_RIDE_SECONDS, MAX_RIDE_SECONDS)

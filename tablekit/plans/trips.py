@@ -162,11 +162,16 @@ FROM d a LEFT JOIN d b ON b.date = a.date - INTERVAL 7 DAY
 """
 
 
-def monthly_station_counts(trips: DataFrame) -> DataFrame:
-    """Trips per (month number, start station name); years are not separated."""
-    return trips.groupBy(
-        _month(trips).alias("month"), "from_station_name"
-    ).agg(F.count(F.lit(1)).alias("trip_count"))
+def monthly_station_counts(trips: DataFrame, by_year: bool = False) -> DataFrame:
+    """Trips per (month number, start station name).
+
+    Years are not separated by default, so December of two years is one
+    month; ``by_year=True`` adds the year and groups by it too.
+    """
+    keys = [_month(trips).alias("month"), "from_station_name"]
+    if by_year:
+        keys.insert(0, F.year("start_time").cast("int").alias("year"))
+    return trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
 MONTHLY_STATION_COUNTS_SQL = """
@@ -175,9 +180,10 @@ FROM trips GROUP BY 1, 2
 """
 
 
-def monthly_top_station(trips: DataFrame) -> DataFrame:
+def monthly_top_station(trips: DataFrame, by_year: bool = False) -> DataFrame:
     """The busiest start station of each month number; ties go to the smallest name."""
-    return top_one_within(monthly_station_counts(trips), ["month"], "from_station_name", "trip_count")
+    group = ["year", "month"] if by_year else ["month"]
+    return top_one_within(monthly_station_counts(trips, by_year), group, "from_station_name", "trip_count")
 
 
 MONTHLY_TOP_STATION_SQL = f"""

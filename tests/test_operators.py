@@ -109,3 +109,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in daily_top_stations(df.repartition(1)).collect())
     many = sorted(tuple(r) for r in daily_top_stations(df.repartition(13)).collect())
     assert one == many
+
+
+def test_weekly_stats_iso_or_calendar_year(spark):
+    from tablekit.operators import weekly_stats
+
+    daily = spark.createDataFrame([(dt.date(2019, 12, 30), 4), (dt.date(2019, 1, 1), 2)], "date date, n bigint")
+    iso = sorted((r["year"], r["week"]) for r in weekly_stats(daily, "n", prefix="n").collect())
+    calendar = sorted((r["year"], r["week"]) for r in weekly_stats(daily, "n", prefix="n", use_iso_year=False).collect())
+    assert iso == [(2019, 1), (2020, 1)]
+    assert calendar == [(2019, 1)]
+
+
+def test_duration_check_can_stop_the_write(spark, tmp_path):
+    import pytest
+
+    from tablekit.plans.rides import ExpectationFailed, ride_duration_quality
+
+    # Made-up rides: one day whose valid durations add up to only 30 seconds.
+    rides = spark.createDataFrame([("r1", "2023-01-01 10:00:00", "2023-01-01 10:00:30")],
+                                  "ride_id string, started_at string, ended_at string")
+    totals, check = ride_duration_quality(rides, str(tmp_path / "a"))
+    assert check.first()["success"] is False and totals.count() == 1
+    with pytest.raises(ExpectationFailed):
+        ride_duration_quality(rides, str(tmp_path / "b"), fail_on_unexpected=True)
+    assert not (tmp_path / "b").exists()
