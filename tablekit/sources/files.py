@@ -43,23 +43,33 @@ def _as_uri(folder: str, local: str, found: str) -> str:
     return prefix + found
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, driver_entries: int = 10_000) -> DataFrame:
     """Every file under ``root``: full path, path relative to ``root``, size and modification time.
 
-    The driver lists only the root's own entries; each subfolder is walked
-    by an executor, so a landing area of millions of files is listed in
-    parallel and its listing never passes through the driver.
+    The driver walks the tree breadth-first until it has seen
+    ``driver_entries`` entries (a bounded amount of metadata); any folders
+    still unexplored are walked by executors in parallel, so a landing area
+    of millions of files is listed without passing its whole listing through
+    the driver, while a small tree costs no Spark job.
     """
     root_path = root.rstrip("/")
-    top = list_entries(spark, root_path)
-    files = [(p, size, ms) for p, is_dir, size, ms in top if not is_dir]
-    folders = [(p,) for p, is_dir, _, _ in top if is_dir]
+    files: list[tuple[str, int, int]] = []
+    pending = [root_path]
+    seen = 0
+    while pending and seen < driver_entries:
+        folder = pending.pop(0)
+        for path, is_dir, size, modified_ms in list_entries(spark, folder):
+            seen += 1
+            if is_dir:
+                pending.append(path)
+            else:
+                files.append((path, size, modified_ms))
     schema = "path string, size bigint, modified_ms bigint"
     listing = spark.createDataFrame(files, schema)
-    if folders:
+    if pending:
         walked = (
-            spark.createDataFrame(folders, "folder string")
-            .repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
+            spark.createDataFrame([(p,) for p in pending], "folder string")
+            .repartition(max(1, min(len(pending), spark.sparkContext.defaultParallelism)))
             .mapInPandas(_walk, schema)
         )
         listing = listing.unionByName(walked)

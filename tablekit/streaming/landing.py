@@ -40,7 +40,7 @@ def convert_batch(spark: SparkSession, root: str, out_root: str, record_path: st
     batch = pending_files(spark, root, record_path).orderBy("modified", "relative").limit(files_per_batch)
     if batch.isEmpty():
         return False
-    spread = batch.repartition(spark.sparkContext.defaultParallelism)
+    spread = batch.repartition(max(1, min(files_per_batch, spark.sparkContext.defaultParallelism)))
     converted = json_tree_to_csv(spread, out_root).select(*RESULT_COLUMNS)
     converted.write.mode("append").parquet(record_path)
     return True

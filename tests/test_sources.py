@@ -218,5 +218,9 @@ def test_discover_files_keeps_hidden_and_empty_files(spark, tmp_path):
     found = discover_files(spark, str(tmp_path), "*.json")
     got = sorted((r["relative"], r["size"]) for r in found.collect())
     assert got == [("json/a/_hidden.json", 8), ("json/a/b/.dot.json", 2), ("json/a/b/empty.json", 0), ("json/top.json", 2)]
+    from tablekit.sources.files import list_tree
+
+    walked = list_tree(spark, str(tmp_path), driver_entries=1).where("relative LIKE '%.json'")
+    assert sorted((r["relative"], r["size"]) for r in walked.collect()) == got
     contents = {r["relative"]: bytes(r["content"]) for r in read_file_bytes(found).collect()}
     assert contents["json/a/_hidden.json"] == b'{"x": 1}' and contents["json/a/b/empty.json"] == b""
