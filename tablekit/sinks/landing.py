@@ -28,9 +28,17 @@ LANDED_SCHEMA = "url string, file_name string, member string, size bigint, is_cs
 
 
 def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    """The Arrow file system and in-system path for a Spark-style path or URI.
+
+    Local paths and ``file:`` URIs use the local file system (shared mounts
+    included); ``s3a://`` and ``s3n://`` are Hadoop spellings of ``s3://``;
+    other URIs (``s3://``, ``gs://``, ``hdfs://``) go to Arrow's own clients.
+    """
     if path.startswith("file:"):
         local = "/" + path[len("file:"):].lstrip("/")
         return pafs.LocalFileSystem(), local
+    if path.startswith(("s3a://", "s3n://")):
+        path = "s3://" + path.split("://", 1)[1]
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
