@@ -372,22 +372,23 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     Exact repeats count once. Each bike's trips are ordered by start time,
     trip id (nulls last) and end time, then by the remaining columns so that
     the order is total; the previous trip comes from a lag
-    within (bike, start date), bridged across days by ``with_previous``, so a
-    bike with a huge history is still split by day. The table is partitioned
-    on (bike, date) once and the distinct and the window reuse that layout.
+    within (bike, start hour), bridged across hours by ``with_previous``, so a
+    bike with a huge history is still split into many small sorts. The table
+    is partitioned on (bike, hour) once and the distinct and the window reuse
+    that layout.
     """
     t = (
         trips.select(*TRIP_COLUMNS)
-        .withColumn("_day", F.to_date("start_time"))
-        .repartition("bikeid", "_day")
+        .withColumn("_hour", F.date_trunc("hour", "start_time"))
+        .repartition("bikeid", "_hour")
         .distinct()
-        .select("bikeid", "trip_id", "start_time", "end_time", *_TIE_BREAK, "_day")
+        .select("bikeid", "trip_id", "start_time", "end_time", *_TIE_BREAK, "_hour")
     )
     order = F.struct(
         F.col("start_time"), F.col("trip_id").isNull(), F.col("trip_id"), F.col("end_time"),
         *[F.col(c) for c in _TIE_BREAK],
     )
-    seq = with_previous(t, ["bikeid"], "_day", order, ["trip_id", "to_station_id", "end_time"])
+    seq = with_previous(t, ["bikeid"], "_hour", order, ["trip_id", "to_station_id", "end_time"])
     moved = seq.where(
         F.col("_has_previous")
         & F.col("prev_to_station_id").isNotNull()
