@@ -110,3 +110,15 @@ def test_no_window_over_a_whole_fact_table(spark, sf001):
 def test_top_rows_use_a_bounded_sort(spark, sf001):
     plan = _plan(trips.longest_trips_job(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
+    from tablekit.plans import retail
+
+    data = sf001
+    for job in (trips.monthly_station_counts_job, trips.daily_top_stations_job, rides.station_daily_ride_counts_job,
+                retail.account_purchase_totals_job, retail.foreign_key_orphans_job, retail.product_mismatches_job):
+        plan = _plan(job(spark, data))
+        first_exchange = plan.find("Exchange hashpartitioning")
+        assert first_exchange >= 0
+        assert "partial_" in plan[first_exchange:], job.__name__
