@@ -16,4 +16,7 @@ def test_lists_every_job():
 def test_runs_a_job_into_a_folder(spark, sf001):
     out = tempfile.mkdtemp(prefix="tk-cli-") + "/result"
     main(["run", "trips.monthly_top_station", sf001, "--out", out])
-    assert spark.read.parquet(out).count() == 4
+    from tablekit.plans.trips import monthly_top_station_job
+
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert written == sorted(tuple(r) for r in monthly_top_station_job(spark, sf001).collect())
