@@ -184,12 +184,6 @@ def unzip_members(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_members, MEMBERS_SCHEMA)
 
 
-def is_csv_member(member):
-    """Whether a member name is a CSV file outside the ``__MACOSX/`` folder."""
-    m = F.col(member) if isinstance(member, str) else member
-    return m.endswith(".csv") & ~m.startswith("__MACOSX/")
-
-
 def _csv_records(
     batches: Iterator[pd.DataFrame], columns: list[str]
 ) -> Iterator[pd.DataFrame]:

@@ -159,7 +159,10 @@ def test_drop_malformed_is_projection_independent(spark, tmp_path):
 
 
 def test_csv_types_by_name_and_padded_file(spark, tmp_path):
+    from tablekit.sources.csv_files import read_csv_strings
+
     (tmp_path / "r.csv").write_text('lat,id\n1.5,"007"\n,"TA1"\n')
+    assert [tuple(r) for r in read_csv_strings(spark, str(tmp_path / "r.csv")).collect()] == [("1.5", "007"), (None, "TA1")]
     got = read_csv_by_name(spark, str(tmp_path / "r.csv"), {"lat": "double"}, ["id", "lat"]).collect()
     assert [tuple(r) for r in got] == [("007", 1.5), ("TA1", None)]
     # A made-up comma-space customer file with reordered columns and a blank address.
