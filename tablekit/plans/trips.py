@@ -481,6 +481,40 @@ FROM trips GROUP BY 1, 2
 """
 
 
+def station_daily_net_flow(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and net flow of bikes per station and day, for rebalancing.
+
+    A trip departs from ``from_station_id`` on its start date and arrives at
+    ``to_station_id`` on its end date (trips without an end station only
+    depart). One scan: each trip gives its two ends, counted per (date,
+    station) on the map side.
+    """
+    ends = F.array(
+        F.struct(F.to_date("start_time").alias("date"), F.col("from_station_id").alias("station_id"),
+                 F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
+        F.struct(F.to_date("end_time").alias("date"), F.col("to_station_id").alias("station_id"),
+                 F.lit(0).alias("departures"), F.lit(1).alias("arrivals")),
+    )
+    flows = (
+        trips.select(F.inline(ends))
+        .where(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("date", "station_id")
+        .agg(F.sum("departures").cast("bigint").alias("departures"), F.sum("arrivals").cast("bigint").alias("arrivals"))
+    )
+    return flows.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+
+
+STATION_DAILY_NET_FLOW_SQL = """
+WITH e AS (
+  SELECT CAST(start_time AS DATE) AS date, from_station_id AS station_id, 1 AS dep, 0 AS arr FROM trips
+  UNION ALL
+  SELECT CAST(end_time AS DATE), to_station_id, 0, 1 FROM trips)
+SELECT date, station_id, CAST(SUM(dep) AS BIGINT) AS departures, CAST(SUM(arr) AS BIGINT) AS arrivals,
+       CAST(SUM(arr) - SUM(dep) AS BIGINT) AS net_flow
+FROM e WHERE station_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+"""
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def parsed_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -583,3 +617,8 @@ def trip_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'trip-dedup')}/trips_dedup"
     trip_dedup(_trips(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def station_daily_net_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``trips`` and compute each station's daily departures, arrivals and net flow."""
+    return station_daily_net_flow(_trips(spark, data_dir))
