@@ -53,7 +53,11 @@ def safe_member_path(member: str) -> str | None:
 
 
 def fetch_to_table(urls: DataFrame, path: str, **fetch_options) -> DataFrame:
-    """Fetch every URL once, write the results (bodies included) as Parquet, return the table."""
+    """Fetch every URL once, write the results (bodies included) as Parquet, return the table.
+
+    Bodies are kept as a binary column, which suits files up to a few hundred
+    megabytes each; much larger downloads should be landed as files.
+    """
     fetch_urls(urls, **fetch_options).write.mode("errorifexists").parquet(path)
     return urls.sparkSession.read.parquet(path)
 
