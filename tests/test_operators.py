@@ -134,3 +134,36 @@ def test_duration_check_can_stop_the_write(spark, tmp_path):
     with pytest.raises(ExpectationFailed):
         ride_duration_quality(rides, str(tmp_path / "b"), fail_on_unexpected=True)
     assert not (tmp_path / "b").exists()
+
+
+_trip_row = st.tuples(
+    st.integers(1, 40),
+    st.integers(0, 3 * 24 * 60),
+    st.integers(1, 120),
+    st.integers(1, 3),
+    st.integers(1, 4),
+    st.integers(1, 4),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_trip_row, min_size=1, max_size=60))
+def test_trip_jobs_do_not_depend_on_partitioning(spark, rows):
+    from tablekit.plans.trips import TRIP_COLUMNS, bike_relocations, daily_top_stations, trip_dedup
+
+    base = dt.datetime(2019, 12, 1)
+    trips_rows = [
+        (trip_id, base + dt.timedelta(minutes=start), base + dt.timedelta(minutes=start + length), bike,
+         f"{length * 60}.0", origin, f"s{origin}", dest, f"s{dest}", "Subscriber", None, 1990)
+        for trip_id, start, length, bike, origin, dest in rows
+    ]
+    # Repeat a few rows so exact copies are present.
+    trips_rows += trips_rows[: len(trips_rows) // 3]
+    schema = ("trip_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, bikeid int, tripduration string, "
+              "from_station_id int, from_station_name string, to_station_id int, to_station_name string, "
+              "usertype string, gender string, birthyear int")
+    df = spark.createDataFrame(trips_rows, schema).select(*TRIP_COLUMNS)
+    for job in (trip_dedup, daily_top_stations, bike_relocations):
+        one = sorted(map(tuple, job(df.repartition(1)).collect()), key=repr)
+        many = sorted(map(tuple, job(df.repartition(7)).collect()), key=repr)
+        assert one == many, job.__name__
