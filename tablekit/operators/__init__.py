@@ -7,10 +7,12 @@ from tablekit.operators.aggregates import (
     week_over_week,
     weekly_stats,
 )
+from tablekit.operators.joins import bounded_broadcast
 from tablekit.operators.ranking import dense_rank_desc, with_previous
 from tablekit.operators.rows import count_copies, rows_at_group_max, top_rows, with_columns_once
 
 __all__ = [
+    "bounded_broadcast",
     "count_copies",
     "daily_counts",
     "dense_rank_desc",

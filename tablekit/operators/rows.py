@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.joins import bounded_broadcast
+
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     """One row per distinct row (null equal to null) with its number of copies.
@@ -24,8 +26,8 @@ def rows_at_group_max(
 
     The maxima come from a partial aggregate (one row per group) joined back on
     the group key, rather than a window, so a group holding a third of the
-    rows is never sorted in one task. Adaptive execution broadcasts the maxima
-    when they are small and falls back to a shuffle join otherwise.
+    rows is never sorted in one task. The maxima are broadcast when their row
+    count is within the checked bound and joined with a shuffle otherwise.
     """
     v = F.col(value) if isinstance(value, str) else value
     with_value = df.withColumn(value_name, v)
@@ -34,7 +36,7 @@ def rows_at_group_max(
         .groupBy(*group)
         .agg(F.max(value_name).alias("_group_max"))
     )
-    joined = with_value.join(maxima, list(group), "inner")
+    joined = with_value.join(bounded_broadcast(maxima), list(group), "inner")
     return joined.where(F.col(value_name) == F.col("_group_max")).select(*df.columns)
 
 

@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators import bounded_broadcast
 from tablekit.session import read_table
 
 # SMART attributes used as features (raw values): 4 start/stop count,
@@ -49,7 +50,7 @@ def with_labels(days: DataFrame, horizon_days: int = 7) -> DataFrame:
     failed = days.where(F.col("failure") == 1).groupBy("serial_number").agg(
         F.min("date").alias("failure_date")
     )
-    joined = days.join(failed, "serial_number", "left")
+    joined = days.join(bounded_broadcast(failed), "serial_number", "left")
     ahead = F.datediff("failure_date", "date")
     label = F.when(ahead.isNotNull() & (ahead >= 0) & (ahead < horizon_days), 1.0).otherwise(0.0)
     return joined.withColumn("label", label).drop("failure_date")

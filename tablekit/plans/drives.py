@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import brand, file_date, hash_key
-from tablekit.operators import dense_rank_desc
+from tablekit.operators import bounded_broadcast, dense_rank_desc
 from tablekit.session import read_table
 
 
@@ -106,12 +106,11 @@ def enrich(drives: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Telemetry rows with brand, storage ranking (by model) and primary key.
 
     ``ranks`` defaults to :func:`model_capacity_rank` of the same rows; it has
-    one row per model, and adaptive execution broadcasts it when its measured
-    size allows.
+    one row per model and is broadcast when its checked row count allows.
     """
     ranks = model_capacity_rank(drives) if ranks is None else ranks
     out = drives.withColumn("brand", brand("model"))
-    out = out.join(ranks.select("model", "storage_ranking"), "model", "left")
+    out = out.join(bounded_broadcast(ranks.select("model", "storage_ranking")), "model", "left")
     return primary_key(out)
 
 
@@ -124,7 +123,7 @@ def drive_key_duplicates(drives: DataFrame) -> DataFrame:
     (a small share) are then grouped on all columns to count distinct rows.
     """
     keyed = primary_key(drives)
-    repeated = (
+    repeated = bounded_broadcast(
         keyed.groupBy("primary_key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
     )
     dup_rows = keyed.join(repeated.select("primary_key"), "primary_key", "left_semi")

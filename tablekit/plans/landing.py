@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import parse_timestamp, strict_int, strict_long, strip_ws
-from tablekit.session import materialize, read_table
+from tablekit.operators import bounded_broadcast
+from tablekit.session import read_table
 from tablekit.sources.binary import (
     gzip_lines,
     unzip_members,
@@ -83,12 +84,11 @@ def scan_manifest(files: DataFrame) -> DataFrame:
     """Lines of every file named by a manifest; missing targets give an error row.
 
     Manifests are decompressed once and their entries written to the
-    checkpoint folder. Entries are joined to the landing table on the
-    resolved path; the entries side is one row per manifest line, so
-    adaptive execution broadcasts it when small and the file bytes never move
-    for the join.
+    checkpoint folder and counted; the entries (one row per manifest line)
+    are broadcast to the join with the landing table when that count allows,
+    so the file bytes never move for the join.
     """
-    entries = materialize(_manifest_entries(files))
+    entries = bounded_broadcast(_manifest_entries(files))
     targets = files.select(F.col("path").alias("target"), "content").join(
         entries.select("target").distinct(), "target", "left_semi"
     )
@@ -108,7 +108,7 @@ def scan_manifest(files: DataFrame) -> DataFrame:
 
 def manifest_text_head(files: DataFrame, n: int = 21) -> DataFrame:
     """The first ``n`` stripped lines of the first file each manifest names."""
-    first = materialize(_manifest_entries(files).where(F.col("entry_no") == 1).select("manifest", "target"))
+    first = bounded_broadcast(_manifest_entries(files).where(F.col("entry_no") == 1).select("manifest", "target"))
     targets = files.select(F.col("path").alias("target"), "content").join(
         first.select("target").distinct(), "target", "left_semi"
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions import strict_long, strip_ws
+from tablekit.operators import bounded_broadcast
 from tablekit.quality.constraints import (
     CUSTOMERS,
     PRODUCTS,
@@ -225,7 +226,7 @@ def cascade_delete(
     of ``accounts`` and ``products`` (column ``_delete``). A customer id held
     by any deleted row counts as deleted for the transactions. Children are
     removed with anti joins on the integer keys; the deleted key sets are
-    aggregates, broadcast by adaptive execution only when measured small.
+    broadcast when their checked row count allows.
     Returns row counts before, deleted and after for each table, taken from
     the written snapshots.
     """
@@ -242,8 +243,8 @@ def cascade_delete(
         "*", strict_long("account_id").alias("account_key"), strict_long("product_id").alias("product_key")
     )
     kept_purchases = (
-        keyed.join(gone_customers, "account_key", "left_anti")
-        .join(gone_products, "product_key", "left_anti")
+        keyed.join(bounded_broadcast(gone_customers), "account_key", "left_anti")
+        .join(bounded_broadcast(gone_products), "product_key", "left_anti")
         .select(*purchases.columns)
     )
     snapshots = {

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions import strict_decimal
-from tablekit.operators import rows_at_group_max
-from tablekit.session import materialize, read_table
+from tablekit.operators import bounded_broadcast, rows_at_group_max
+from tablekit.session import read_table
 from tablekit.sources.html import extract_html_table
 
 READING_COLUMNS = [
@@ -93,7 +93,7 @@ def listing_hottest_readings(
     to the checkpoint folder; they are joined to the readings on the file
     name, so only the named files' readings reach the maximum step.
     """
-    matched = materialize(
+    matched = bounded_broadcast(
         first_listing_match(listings, modified, size).select("page_url", F.col("name").alias("file_name"))
     )
     joined = readings.join(matched, "file_name")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions import parse_slash_date, strict_int, trimmed_or_null
-from tablekit.operators import with_columns_once
+from tablekit.operators import bounded_broadcast, with_columns_once
 
 
 @dataclass(frozen=True)
@@ -197,7 +197,7 @@ def violation_flags(
         df.where(typed_key.isNotNull()).groupBy(typed_key.alias("_dup_key"))
         .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_dup_key")
     )
-    df = df.join(repeated, typed_key == F.col("_dup_key"), "left")
+    df = df.join(bounded_broadcast(repeated), typed_key == F.col("_dup_key"), "left")
     conditions = [F.col(key).isNull(), F.col("_dup_key").isNotNull()]
     if stored_keys is not None:
         stored = stored_keys.select(F.col(key).alias("_stored_key")).distinct()

@@ -266,7 +266,9 @@ def flattened_columns(files: DataFrame) -> list[str]:
 
     def group_key(template: str) -> str:
         parts = json.loads(template)
-        return json.dumps(parts[: parts.index("*")] if "*" in parts else parts)
+        if "*" in parts:
+            return json.dumps(["array", parts[: parts.index("*")]])
+        return json.dumps(["plain", parts])
 
     groups: dict[str, list[str]] = {}
     for template in sorted(firsts, key=lambda t: firsts[t]):
