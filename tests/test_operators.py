@@ -167,3 +167,23 @@ def test_trip_jobs_do_not_depend_on_partitioning(spark, rows):
         one = sorted(map(tuple, job(df.repartition(1)).collect()), key=repr)
         many = sorted(map(tuple, job(df.repartition(7)).collect()), key=repr)
         assert one == many, job.__name__
+
+
+def test_bounded_broadcast_checks_the_size(spark):
+    from tablekit.operators import bounded_broadcast
+
+    big = spark.range(0, 5000).withColumn("k", F.col("id") % 7)
+    small = spark.range(0, 7).withColumnRenamed("id", "k").withColumn("name", F.concat(F.lit("n"), F.col("k")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        under = big.join(bounded_broadcast(small, max_rows=10), "k")
+        over = big.join(bounded_broadcast(small, max_rows=3), "k")
+        under_plan = under._jdf.queryExecution().executedPlan().toString()
+        over_plan = over._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in under_plan
+        assert "BroadcastHashJoin" not in over_plan
+        assert under.count() == over.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
