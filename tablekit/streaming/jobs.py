@@ -37,7 +37,10 @@ def daily_ride_counts_stream(
     the state is bounded by the calendar). Late rows simply update their
     date: there is no watermark, because a count must never drop a late row.
     Each micro-batch overwrites the table with the complete, small result, so
-    a replayed batch after a failure writes the same table again. Returns the
+    a replayed batch after a failure writes the same table again. The
+    overwrite itself is not atomic: a reader that lists the table while a
+    batch is being written can see it empty, so readers should tolerate a
+    missing table or read after the query's batch completes. Returns the
     started query.
     """
     dated = parsed_rides(rides).where(F.col("date").isNotNull())
