@@ -7,6 +7,8 @@ Hadoop can reach. Only file metadata passes through the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.session import work_dir
@@ -76,6 +78,26 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     context.rename(src, dst, rename_options)
 
 
+def replace_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Put the finished folder ``source`` in place of ``target`` by renames.
+
+    The old ``target`` (if any) is moved aside, ``source`` renamed onto its
+    name, and the old copy removed; readers never see a half-written folder,
+    only, for the moment between the two renames, a missing one.
+    """
+    fs, src = _path(spark, source)
+    _, dst = _path(spark, target)
+    jvm = spark.sparkContext._jvm
+    aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
+    had_old = fs.exists(dst)
+    if had_old and not fs.rename(dst, aside):
+        raise OSError(f"could not move {target} aside")
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+    if had_old:
+        fs.delete(aside, True)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run (never an input path)."""
     fs, p = _path(spark, path)

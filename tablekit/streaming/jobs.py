@@ -10,13 +10,15 @@ own log, and appends are anti-joined against what is already stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablekit.plans.rides import duration_alerts, parsed_rides
 from tablekit.quality.constraints import trim_all
-from tablekit.sinks.files import path_exists
+from tablekit.sinks.files import path_exists, replace_folder
 
 
 def parquet_stream(spark: SparkSession, source_dir: str, schema: StructType | str, files_per_batch: int = 1) -> DataFrame:
@@ -36,18 +38,18 @@ def daily_ride_counts_stream(
     The running counts live in Spark's state store (one entry per date, so
     the state is bounded by the calendar). Late rows simply update their
     date: there is no watermark, because a count must never drop a late row.
-    Each micro-batch overwrites the table with the complete, small result, so
-    a replayed batch after a failure writes the same table again. The
-    overwrite itself is not atomic: a reader that lists the table while a
-    batch is being written can see it empty, so readers should tolerate a
-    missing table or read after the query's batch completes. Returns the
+    Each micro-batch writes the complete, small result to a fresh folder and
+    renames it over the table, so readers never see a half-written table and
+    a replayed batch after a failure writes the same table again. Returns the
     started query.
     """
     dated = parsed_rides(rides).where(F.col("date").isNotNull())
     counts = dated.groupBy("date").agg(F.count(F.lit(1)).alias("ride_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("date", "ride_count").write.mode("overwrite").parquet(out_path)
+        fresh = f"{out_path.rstrip('/')}.batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.select("date", "ride_count").write.parquet(fresh)
+        replace_folder(batch.sparkSession, fresh, out_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint
