@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators import bounded_broadcast
-from tablekit.session import read_table
+from tablekit.session import materialize, read_table
 
 # SMART attributes used as features (raw values): 4 start/stop count,
 # 5 reallocated sectors, 9 power-on hours, 12 power cycles, 187 reported
@@ -77,10 +77,13 @@ def split_by_drive(df: DataFrame, test_share: int = 20) -> tuple[DataFrame, Data
 def drive_failure_classifier(drives: DataFrame, horizon_days: int = 7, seed: int = 7) -> DataFrame:
     """Held-out drive days with their label, failure probability and prediction.
 
-    Positive days are rare, so each class is weighted by the other's share in
-    the training set.
+    The feature table (one row per drive day) is written once to the
+    checkpoint folder and shared by the class-share count, training and
+    scoring. Positive days are rare, so each class is weighted by the other's
+    share in the training set.
     """
     labeled, names = with_features(with_labels(drive_days(drives), horizon_days))
+    labeled = materialize(labeled)
     train, test = split_by_drive(labeled)
     positives = train.agg(F.avg("label")).first()[0] or 0.0
     weight = F.when(F.col("label") == 1.0, F.lit(1.0 - positives)).otherwise(F.lit(max(positives, 1e-6)))
