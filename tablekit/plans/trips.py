@@ -3,9 +3,9 @@
 The trip table is the largest input, so every report is one scan with column
 pruning, a partial aggregate before its shuffle, and windows only over
 already-aggregated rows (one row per day and station), except the per-bike
-trip sequence, whose window runs over (bike, start hour) partitions. Functions named after a
-report take the raw ``trips`` DataFrame; the ``*_job`` functions take
-``(spark, data_dir)`` and read the table themselves.
+trip sequence, whose window runs over (bike, start hour) partitions.
+Functions named after a report take the raw ``trips`` DataFrame; the
+``*_job`` functions take ``(spark, data_dir)`` and read the table themselves.
 
 Each ``*_SQL`` constant states the same result in plain SQL over a view named
 ``trips``; the tests compare the two.
