@@ -446,12 +446,14 @@ SELECT trip_id, start_time, end_time, reason FROM (
 """
 
 
-def trip_duration_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def trip_duration_percentiles(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile durations per start date.
 
     ``percentile_approx`` keeps a mergeable sketch per date, so the aggregate
-    is partial before the shuffle; with ``accuracy`` 10,000 the rank error is
-    at most n / 10,000 and every result is an actual duration.
+    is partial before the shuffle and only sketches cross the network. With
+    ``accuracy`` 1,000 the rank error is at most n / 1,000, a tenth of the 1%
+    tolerance a percentile report allows, and every result is an actual
+    duration; raise it for tighter ranks at the cost of larger sketches.
     """
     t = trips.select(_date(trips).alias("date"), _duration(trips).alias("d")).where(
         F.col("d").isNotNull()
