@@ -1,8 +1,10 @@
-"""Grouped counts and the period statistics built on them.
+"""Grouped counts and the period statistics, changes and ranks built on them.
 
 Every aggregate here is a hash aggregate with a partial step before the
 shuffle, so a hot key (one station with a third of all rows) is combined on
-the map side and only one row per key and task crosses the network.
+the map side and only one row per key and task crosses the network. The
+windows (week-over-week change, ranks within a group) run on those
+aggregated rows, never on the raw fact rows.
 """
 
 from __future__ import annotations
