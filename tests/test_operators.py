@@ -187,3 +187,23 @@ def test_bounded_broadcast_checks_the_size(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_month_grouping_by_year_and_age_reference_year(spark):
+    from tablekit.plans.trips import longest_trips, monthly_station_counts
+
+    # Made-up trips in the same month of two years.
+    rows = [(1, dt.datetime(2018, 12, 5, 8), dt.datetime(2018, 12, 5, 9), 7, "3,600.0", 1, "s", 2, "t",
+             "Subscriber", "Male", 1980),
+            (2, dt.datetime(2019, 12, 5, 8), dt.datetime(2019, 12, 5, 8, 30), 7, "1,800.0", 1, "s", 2, "t",
+             "Subscriber", "Male", 1990)]
+    schema = ("trip_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, bikeid int, tripduration string, "
+              "from_station_id int, from_station_name string, to_station_id int, to_station_name string, "
+              "usertype string, gender string, birthyear int")
+    trips = spark.createDataFrame(rows, schema)
+    merged = [tuple(r) for r in monthly_station_counts(trips).collect()]
+    assert merged == [(12, "s", 2)]
+    split = sorted(tuple(r) for r in monthly_station_counts(trips, by_year=True).collect())
+    assert split == [(2018, 12, "s", 1), (2019, 12, "s", 1)]
+    ages = [(r["trip_id"], r["tripduration"], r["age"]) for r in longest_trips(trips, as_of_year=2020).collect()]
+    assert ages == [(1, 3600.0, 40), (2, 1800.0, 30)]
