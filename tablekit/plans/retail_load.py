@@ -27,6 +27,7 @@ from tablekit.quality.constraints import (
     RETAIL_TABLES,
     TRANSACTIONS,
     TableSpec,
+    rule_breaches,
     trim_all,
     typed,
     violation_flags,
@@ -209,6 +210,31 @@ def constrained_load_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return constrained_load(spark, _retail_sources(spark, data_dir), warehouse)
 
 
+def load_rule_breaches(spark: SparkSession, sources: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each load file breaking each rule, with parents taken from their own files.
+
+    The detail behind ``violating_rows``: references are checked against the
+    typed keys of the parent files, as if those were loaded.
+    """
+    typed_sources = {
+        spec.name: typed(trim_all(sources[spec.name].select(*spec.column_names)), spec)
+        for spec in RETAIL_TABLES
+    }
+    parts = [
+        rule_breaches(trim_all(sources[spec.name].select(*spec.column_names)), spec, typed_sources)
+        for spec in RETAIL_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_rule_breaches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the three retail files and count the rows breaking each load rule."""
+    return load_rule_breaches(spark, _retail_sources(spark, data_dir))
+
+
 # --- cascading delete -------------------------------------------------------
 
 def cascade_delete(

@@ -228,3 +228,53 @@ def _on_typed(expression: str, names: Sequence[str]) -> Column:
     """A check expression evaluated over the typed values of the row."""
     pattern = r"\b(" + "|".join(re.escape(n) for n in names) + r")\b"
     return F.expr(re.sub(pattern, lambda m: "_t_" + m.group(1), expression))
+
+
+def rule_breaches(
+    trimmed: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Rows breaking each rule of ``spec``: ``(table_name, rule, column_name, rows)``.
+
+    Rules are ``key_null``, ``key_duplicate``, ``required``, ``int``,
+    ``date``, ``length``, ``check`` and ``reference`` (against
+    ``parent_keys`` when given). One row per rule and column that any row
+    breaks; every rule is a flag on the same pass over the file, counted in
+    one aggregate.
+    """
+    key = spec.key
+    df = with_columns_once(trimmed, {f"_t_{c.name}": typed_value(c, F.col(c.name)) for c in spec.columns})
+    typed_key = F.col(f"_t_{key}")
+    repeated = (
+        df.where(typed_key.isNotNull()).groupBy(typed_key.alias("_dup_key"))
+        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_dup_key")
+    )
+    df = df.join(bounded_broadcast(repeated), typed_key == F.col("_dup_key"), "left")
+    flags = [
+        ("key_null", key, F.col(key).isNull()),
+        ("key_duplicate", key, F.col("_dup_key").isNotNull()),
+    ]
+    for c in spec.columns:
+        if c.required:
+            flags.append(("required", c.name, F.col(c.name).isNull()))
+        problem = type_problem(c, F.col(c.name))
+        if c.type in ("int", "date") or c.max_length is not None:
+            flags.append((c.type if c.type in ("int", "date") else "length", c.name, problem.isNotNull()))
+    names = [c.name for c in spec.columns]
+    for check_name, expression in spec.checks:
+        flags.append(("check", check_name, ~F.coalesce(_on_typed(expression, names), F.lit(True))))
+    for i, ref in enumerate(spec.references):
+        parents = (parent_keys or {}).get(ref.parent)
+        if parents is None:
+            continue
+        alias = f"_parent_{i}"
+        keys = parents.select(F.col(ref.parent_key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+        df = df.join(keys, F.col(f"_t_{ref.column}") == F.col(alias), "left")
+        flags.append(("reference", ref.column, F.col(f"_t_{ref.column}").isNotNull() & F.col(alias).isNull()))
+    broken = F.array(*[
+        F.when(F.coalesce(flag, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+        for rule, col, flag in flags
+    ])
+    exploded = df.select(F.explode(F.filter(broken, lambda b: b.isNotNull())).alias("b"))
+    return exploded.groupBy("b.rule", "b.column_name").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(spec.name).alias("table_name"), "rule", "column_name", "rows"
+    )

@@ -122,3 +122,23 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
         first_exchange = plan.find("Exchange hashpartitioning")
         assert first_exchange >= 0
         assert "partial_" in plan[first_exchange:], job.__name__
+
+
+def test_rule_breaches_agree_with_the_separate_checks(spark, sf001):
+    from tablekit.plans import retail, retail_load
+
+    breaches = {(r["table_name"], r["rule"], r["column_name"]): r["rows"]
+                for r in retail_load.load_rule_breaches_job(spark, sf001).collect()}
+    assert breaches.get(("transactions", "check", "quantity_positive"), 0) == \
+        retail.check_quantity_positive_job(spark, sf001).count()
+    orphans = {}
+    for r in retail.foreign_key_orphans_job(spark, sf001).collect():
+        orphans[r["fk"]] = orphans.get(r["fk"], 0) + r["rows"]
+    for fk, rows in orphans.items():
+        assert breaches[("transactions", "reference", fk)] == rows
+    types = {}
+    for r in retail.check_types_job(spark, sf001).collect():
+        k = (r["table_name"], r["rule"], r["column_name"])
+        types[k] = types.get(k, 0) + r["rows"]
+    for k, rows in types.items():
+        assert breaches[k] == rows, k
