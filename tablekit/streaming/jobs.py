@@ -76,25 +76,44 @@ def duration_alerts_stream(rides: DataFrame, out_path: str, checkpoint: str, *,
 
 def purchase_dedup_stream(
     purchases: DataFrame, table_path: str, checkpoint: str, key: str = "transaction_id",
-    *, available_now: bool = True,
+    *, available_now: bool = True, buckets: int = 64,
 ):
     """Append each transaction to the stored table once, however often it arrives.
 
     Every micro-batch is trimmed, de-duplicated on ``key`` within itself and
-    anti-joined against the keys already stored before it is appended. The
+    checked against the keys already stored before it is appended. The
     stored table is the memory of what was seen, so no unbounded state store
     is needed, ids stored by other loads are respected too, and a replayed
-    batch finds its rows already stored. Returns the started query.
+    batch finds its rows already stored. The table is partitioned by a hash
+    bucket of the key (``_bucket``); each batch reads only the stored
+    partitions of the buckets it touches (a list of at most ``buckets``
+    values) and joins on (bucket, key), so a small batch does not scan the
+    whole history. Returns the started query.
     """
     spark = purchases.sparkSession
     columns = purchases.columns
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = trim_all(batch).where(F.col(key).isNotNull()).dropDuplicates([key])
+        fresh = (
+            trim_all(batch).where(F.col(key).isNotNull()).dropDuplicates([key]).withColumn("_bucket", bucket)
+        )
         if path_exists(spark, table_path):
-            stored = spark.read.parquet(table_path).select(key)
-            fresh = fresh.join(stored, key, "left_anti")
-        fresh.select(*columns).write.mode("append").parquet(table_path)
+            touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
+            stored = (
+                spark.read.parquet(table_path)
+                .where(F.col("_bucket").isin(touched))
+                .select("_bucket", key)
+                .withColumn("_stored", F.lit(True))
+            )
+            fresh = fresh.join(stored, ["_bucket", key], "left").where(F.col("_stored").isNull())
+        fresh.select(*columns, "_bucket").write.mode("append").partitionBy("_bucket").parquet(table_path)
 
     writer = purchases.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def stored_purchases(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored transactions without their storage bucket column."""
+    stored = spark.read.parquet(table_path)
+    return stored.drop("_bucket")

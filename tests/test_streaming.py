@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
-from tablekit.streaming.jobs import daily_ride_counts_stream, parquet_stream, purchase_dedup_stream
+from tablekit.streaming.jobs import (
+    daily_ride_counts_stream,
+    parquet_stream,
+    purchase_dedup_stream,
+    stored_purchases,
+)
 
 RIDE_SCHEMA = "ride_id string, started_at string, ended_at string"
 
@@ -39,5 +44,5 @@ def test_purchase_dedup_stores_each_id_once(spark):
     run(spark, inbox, schema, purchase_dedup_stream, table, ckpt)
     feed(spark, inbox, [("T2", "3"), ("T3", "2")], schema)
     run(spark, inbox, schema, purchase_dedup_stream, table, ckpt)
-    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    got = sorted(tuple(r) for r in stored_purchases(spark, table).select("transaction_id", "quantity").collect())
     assert got == [("T1", "1"), ("T2", "3"), ("T3", "2")]
