@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Strict numeric and date-time shapes.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-SLASH_DATE_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SLASH_DATE_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -31,7 +31,7 @@ def strip_ws(c: ColumnOrName) -> Column:
     ``trim`` only removes spaces; this also removes tabs, CR, LF and no-break
     spaces.
     """
-    return F.regexp_replace(_col(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+\z", "")
 
 
 def trimmed_or_null(c: ColumnOrName) -> Column:

@@ -125,11 +125,12 @@ def _parents_first(specs) -> list[TableSpec]:
     return ordered
 
 
-def _retail_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _retail_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | None]:
+    """The load file of each target; ``None`` where it is missing."""
+    files = {"products": "products", "customers": "accounts", "transactions": "purchases"}
     return {
-        "products": read_table(spark, data_dir, "products"),
-        "customers": read_table(spark, data_dir, "accounts"),
-        "transactions": read_table(spark, data_dir, "purchases"),
+        target: read_table(spark, data_dir, name) if path_exists(spark, f"{data_dir}/{name}.parquet") else None
+        for target, name in files.items()
     }
 
 

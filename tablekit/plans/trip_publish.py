@@ -45,11 +45,11 @@ def write_parquet_partitioned(trips: DataFrame, path: str) -> DataFrame:
     """Write the typed trips partitioned by start date (replacing the dataset) and count it back.
 
     Rows are clustered by date before the write so each task writes few
-    date folders; the read-back count per date prunes to the partition column
+    date folders, and a large date is split between tasks; the read-back count per date prunes to the partition column
     and ``duration``.
     """
     parsed = T.parsed_trips(trips)
-    write_parquet(parsed.repartition("date"), path, partition_by=["date"])
+    write_parquet(parsed.hint("rebalance", "date"), path, partition_by=["date"])
     back = trips.sparkSession.read.parquet(path)
     return back.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("duration").isNull()).alias("nulls")

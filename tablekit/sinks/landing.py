@@ -104,7 +104,7 @@ def _land(batches: Iterator[pd.DataFrame], landed: str, staging: str) -> Iterato
                         fs.create_dir(posixpath.dirname(target), recursive=True)
                         fs.move(temp, target)
                         add(url, file_name, info.filename, size, None)
-                    except (zipfile.BadZipFile, OSError, zlib.error, EOFError) as exc:
+                    except (zipfile.BadZipFile, OSError, zlib.error, EOFError, NotImplementedError, RuntimeError) as exc:
                         add(url, file_name, info.filename, None, f"unreadable member: {exc}")
         if any(rows.values()):
             yield pd.DataFrame(rows)

@@ -29,6 +29,14 @@ from pyspark.sql import functions as F
 
 BATCH_ROWS = 8192
 
+# The longest CSV field that is read; the module's own limit would end a member early.
+csv.field_size_limit(2**31 - 1)
+
+# What a damaged, encrypted or unsupported archive member raises.
+MEMBER_ERRORS = (
+    zipfile.BadZipFile, OSError, zlib.error, EOFError, NotImplementedError, RuntimeError, csv.Error,
+)
+
 LINES_SCHEMA = "path string, line_no bigint, line string"
 MEMBERS_SCHEMA = "archive string, member string, size bigint, crc32 bigint, error string"
 WET_SCHEMA = "path string, records bigint, lines bigint, bytes bigint, conversion_bytes bigint"
@@ -54,9 +62,7 @@ def iter_gzip_lines(content: bytes, max_lines: int | None = None) -> Iterator[st
             if max_lines is not None and n > max_lines:
                 return
             if raw.endswith(b"\n"):
-                raw = raw[:-1]
-            if raw.endswith(b"\r"):
-                raw = raw[:-1]
+                raw = raw[:-1].removesuffix(b"\r")
             yield raw.decode("utf-8", errors="replace")
 
 
@@ -173,7 +179,7 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     try:
                         size, crc = _crc_and_size(zf, info)
                         add(path, info.filename, size, crc, None)
-                    except (zipfile.BadZipFile, OSError, zlib.error, EOFError, NotImplementedError) as exc:
+                    except MEMBER_ERRORS as exc:
                         add(path, info.filename, None, None, f"unreadable member: {exc}")
         if any(rows.values()):
             yield pd.DataFrame(rows)
@@ -208,7 +214,7 @@ def _csv_records(
                             if header is None:
                                 continue
                             position = {h.strip(): i for i, h in enumerate(header)}
-                            for record in reader:
+                            for record in filter(None, reader):
                                 out["archive"].append(path)
                                 out["member"].append(name)
                                 for c in columns:
@@ -217,7 +223,7 @@ def _csv_records(
                                     out[c].append(value if value != "" else None)
                                 if len(out["archive"]) >= BATCH_ROWS:
                                     yield _flush(out)
-                    except (zipfile.BadZipFile, OSError, zlib.error, EOFError, csv.Error):
+                    except MEMBER_ERRORS:
                         continue
     if out["archive"]:
         yield _flush(out)
@@ -250,12 +256,12 @@ def _csv_report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         with zf.open(info) as raw:
                             reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline=""))
                             if next(reader, None) is not None:
-                                data_rows += sum(1 for _ in reader)
+                                data_rows += sum(1 for record in reader if record)
                 if members == 0:
                     error = "no csv member"
                 elif data_rows == 0:
                     error = "csv members hold no data rows"
-            except (zipfile.BadZipFile, OSError, ValueError, zlib.error, EOFError, csv.Error) as exc:
+            except (*MEMBER_ERRORS, ValueError) as exc:
                 error = f"not a readable zip archive: {exc}"
             for key, value in zip(rows, (path, members, data_rows, error)):
                 rows[key].append(value)
@@ -286,16 +292,18 @@ def _fetch_one(url: str, timeout: float) -> tuple[bool, bytes | None, str | None
 def _fetch(batches: Iterator[pd.DataFrame], timeout: float, threads: int) -> Iterator[pd.DataFrame]:
     with ThreadPoolExecutor(max_workers=threads) as pool:
         for batch in batches:
-            urls = list(batch["url"])
-            results = list(pool.map(lambda u: _fetch_one(u, timeout), urls))
-            yield pd.DataFrame({
-                "url": urls,
-                "file_name": [u.rsplit("/", 1)[-1] for u in urls],
-                "ok": [r[0] for r in results],
-                "size": [len(r[1]) if r[0] else None for r in results],
-                "error": [r[2] for r in results],
-                "content": [r[1] for r in results],
-            })
+            # Bodies leave the task after each round of threads, not after the batch.
+            for first in range(0, len(batch), threads):
+                urls = list(batch["url"][first : first + threads])
+                results = list(pool.map(lambda u: _fetch_one(u, timeout), urls))
+                yield pd.DataFrame({
+                    "url": urls,
+                    "file_name": [u.rsplit("/", 1)[-1] for u in urls],
+                    "ok": [r[0] for r in results],
+                    "size": [len(r[1]) if r[0] else None for r in results],
+                    "error": [r[2] for r in results],
+                    "content": [r[1] for r in results],
+                })
 
 
 def fetch_urls(urls: DataFrame, partitions: int | None = None, timeout: float = 60.0, threads: int = 8) -> DataFrame:

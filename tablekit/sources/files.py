@@ -9,6 +9,7 @@ does) and the bytes are read by executors, one file per row.
 from __future__ import annotations
 
 import fnmatch
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,58 +22,22 @@ from tablekit.sinks.landing import _filesystem
 LISTING_SCHEMA = "path string, relative string, size bigint, modified timestamp_ntz"
 
 
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        out: dict[str, list] = {"path": [], "size": [], "modified_ms": []}
-        for folder in batch["folder"]:
-            fs, local = _filesystem(folder)
-            for info in fs.get_file_info(pafs.FileSelector(local, recursive=True)):
-                if info.type == pafs.FileType.File:
-                    out["path"].append(_as_uri(folder, local, info.path))
-                    out["size"].append(info.size)
-                    out["modified_ms"].append(int(info.mtime_ns // 1_000_000) if info.mtime_ns else None)
-        if out["path"]:
-            yield pd.DataFrame(out)
-
-
-def _as_uri(folder: str, local: str, found: str) -> str:
-    """Give a path found under ``local`` the same scheme prefix as ``folder``."""
-    prefix = folder[: len(folder) - len(local)] if folder.endswith(local) else ""
-    return prefix + found
-
-
-def list_tree(spark: SparkSession, root: str, driver_entries: int = 10_000) -> DataFrame:
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: full path, path relative to ``root``, size and modification time.
 
-    The driver walks the tree breadth-first until it has seen
-    ``driver_entries`` entries (a bounded amount of metadata); any folders
-    still unexplored are walked by executors in parallel, so a landing area
-    of millions of files is listed without passing its whole listing through
-    the driver, while a small tree costs no Spark job.
+    The driver walks the tree folder by folder through Hadoop's file system, at
+    any size, as Spark's own file index does.
     """
     root_path = root.rstrip("/")
     files: list[tuple[str, int, int]] = []
-    pending = [root_path]
-    seen = 0
-    while pending and seen < driver_entries:
-        folder = pending.pop(0)
-        for path, is_dir, size, modified_ms in list_entries(spark, folder):
-            seen += 1
+    pending = deque([root_path])
+    while pending:
+        for path, is_dir, size, modified_ms in list_entries(spark, pending.popleft()):
             if is_dir:
                 pending.append(path)
             else:
                 files.append((path, size, modified_ms))
-    schema = "path string, size bigint, modified_ms bigint"
-    listing = spark.createDataFrame(files, schema)
-    if pending:
-        walked = (
-            spark.createDataFrame([(p,) for p in pending], "folder string")
-            .repartition(max(1, min(len(pending), spark.sparkContext.defaultParallelism)))
-            .mapInPandas(_walk, schema)
-        )
-        listing = listing.unionByName(walked)
+    listing = spark.createDataFrame(files, "path string, size bigint, modified_ms bigint")
     base = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
     local_path = F.regexp_replace(F.col("path"), r"^file:", "")
     rel = F.regexp_replace(local_path, "^" + _regex_escape(base.rstrip("/")) + "/", "")
@@ -101,14 +66,11 @@ def _glob_regex(pattern: str) -> str:
 
 def _read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        contents = []
-        for path in batch["path"]:
+        # One file leaves the task before the next is read.
+        for number, path in enumerate(batch["path"]):
             fs, local = _filesystem(path)
             with fs.open_input_stream(local, compression=None) as stream:
-                contents.append(stream.read())
-        out = batch.copy()
-        out["content"] = contents
-        yield out
+                yield batch.iloc[number : number + 1].assign(content=[stream.read()])
 
 
 def read_file_bytes(listing: DataFrame) -> DataFrame:

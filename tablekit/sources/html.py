@@ -59,8 +59,6 @@ class _FirstTableParser(HTMLParser):
                 self._row = []
             self._cell = []
             self._cell_tag = tag
-        elif tag == "br" and self._cell is not None:
-            self._cell.append("\n")
 
     def handle_endtag(self, tag: str) -> None:
         if self._done:

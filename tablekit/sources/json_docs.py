@@ -32,9 +32,22 @@ class _Text(str):
     """A JSON number kept as its original text."""
 
 
+class _Index(int):
+    """An element's place in an array, with the last place of that array."""
+
+    def __new__(cls, place: int, last: int):
+        index = super().__new__(cls, place)
+        index.last = last
+        return index
+
+
+def _refused(constant: str):
+    raise ValueError(f"{constant} is not valid JSON")
+
+
 def parse_document(text: str):
     """Parse JSON keeping numbers as their source text; raises ValueError when invalid."""
-    return json.loads(text, parse_int=_Text, parse_float=_Text, parse_constant=_Text)
+    return json.loads(text, parse_int=_Text, parse_float=_Text, parse_constant=_refused)
 
 
 def document_records(content: bytes) -> list:
@@ -56,17 +69,18 @@ def json_text(value) -> str | None:
         return value
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(_plain(value), separators=(",", ":"), ensure_ascii=False)
+    return _inner_text(value)
 
 
-def _plain(value):
+def _inner_text(value) -> str:
+    """JSON text with numbers as written."""
     if isinstance(value, _Text):
-        return json.loads(str(value))
+        return str(value)
     if isinstance(value, list):
-        return [_plain(v) for v in value]
+        return "[" + ",".join(map(_inner_text, value)) + "]"
     if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
-    return value
+        return "{" + ",".join(f"{_inner_text(k)}:{_inner_text(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _kind(value) -> str | None:
@@ -176,8 +190,8 @@ def flatten_record(record: dict) -> tuple[list[tuple[tuple, str | None]], str |
 
     A path is a tuple of keys and element indexes. Objects recurse; an array
     whose elements are all objects recurses with the index; any other array
-    becomes its elements' JSON text joined by ``,`` (null as ``None``). Empty
-    arrays and objects, and nulls, give no pair.
+    becomes its elements' JSON text joined by ``,`` (null as ``None``). A null
+    gives a pair without a value; empty arrays and objects give no pair.
     """
     pairs: list[tuple[tuple, str | None]] = []
 
@@ -190,10 +204,10 @@ def flatten_record(record: dict) -> tuple[list[tuple[tuple, str | None]], str |
                 return
             if all(isinstance(v, dict) for v in value):
                 for i, v in enumerate(value):
-                    walk(prefix + (i,), v)
+                    walk(prefix + (_Index(i, len(value) - 1),), v)
             else:
                 pairs.append((prefix, ",".join("None" if v is None else json_text(v) for v in value)))
-        elif value is not None:
+        else:
             pairs.append((prefix, json_text(value)))
 
     walk((), record)
@@ -229,7 +243,7 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if collision is not None:
                     continue
                 for pos, (p, _) in enumerate(pairs):
-                    indexes = [x for x in p if isinstance(x, int)] or [-1]
+                    indexes = [x.last for x in p if isinstance(x, int)] or [-1]
                     for slot, index in enumerate(indexes):
                         out["template"].append(_template(p))
                         out["slot"].append(slot)
@@ -399,7 +413,7 @@ def _python_repr(value) -> str:
 def flatten_document_record(record: dict) -> dict[str, str | None]:
     """Flatten one record the way the per-file CSV export does.
 
-    Nested keys join with ``_``; an array whose first element is an object
+    Nested keys join with ``_``; an array of objects
     gives ``key_i_field``; any other array becomes its elements' text joined
     by ``,`` (``None``, ``True``/``False``, inner arrays as ``[1, 2]``); empty
     arrays and objects give no column; when two keys flatten to one name the
@@ -414,7 +428,7 @@ def flatten_document_record(record: dict) -> dict[str, str | None]:
         elif isinstance(value, list):
             if not value:
                 return
-            if isinstance(value[0], dict):
+            if all(isinstance(v, dict) for v in value):
                 for i, v in enumerate(value):
                     walk(f"{prefix}_{i}", v)
             else:

@@ -20,6 +20,9 @@ from tablekit.plans.rides import duration_alerts, parsed_rides
 from tablekit.quality.constraints import trim_all
 from tablekit.sinks.files import path_exists, replace_folder
 
+# The storage column of stored transactions begins with this; the number of buckets follows.
+BUCKET = "_bucket_of_"
+
 
 def parquet_stream(spark: SparkSession, source_dir: str, schema: StructType | str, files_per_batch: int = 1) -> DataFrame:
     """Rows arriving as Parquet files in ``source_dir``, ``files_per_batch`` files per micro-batch."""
@@ -85,7 +88,8 @@ def purchase_dedup_stream(
     stored table is the memory of what was seen, so no unbounded state store
     is needed, ids stored by other loads are respected too, and a replayed
     batch finds its rows already stored. The table is partitioned by a hash
-    bucket of the key (``_bucket``); each batch reads only the stored
+    bucket of the key; its column is named after ``buckets``, and a table with
+    another number of buckets is refused. Each batch reads only the stored
     partitions of the buckets it touches (a list of at most ``buckets``
     values) and joins on (bucket, key), so a small batch does not scan the
     whole history. Returns the started query.
@@ -93,21 +97,24 @@ def purchase_dedup_stream(
     spark = purchases.sparkSession
     columns = purchases.columns
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    name = f"{BUCKET}{buckets}"
+    if path_exists(spark, table_path) and name not in spark.read.parquet(table_path).columns:
+        raise ValueError(f"{table_path} is not stored in {buckets} buckets")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         fresh = (
-            trim_all(batch).where(F.col(key).isNotNull()).dropDuplicates([key]).withColumn("_bucket", bucket)
+            trim_all(batch).where(F.col(key).isNotNull()).dropDuplicates([key]).withColumn(name, bucket)
         )
         if path_exists(spark, table_path):
-            touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
+            touched = [r[0] for r in fresh.select(name).distinct().collect()]
             stored = (
                 spark.read.parquet(table_path)
-                .where(F.col("_bucket").isin(touched))
-                .select("_bucket", key)
+                .where(F.col(name).isin(touched))
+                .select(name, key)
                 .withColumn("_stored", F.lit(True))
             )
-            fresh = fresh.join(stored, ["_bucket", key], "left").where(F.col("_stored").isNull())
-        fresh.select(*columns, "_bucket").write.mode("append").partitionBy("_bucket").parquet(table_path)
+            fresh = fresh.join(stored, [name, key], "left").where(F.col("_stored").isNull())
+        fresh.select(*columns, name).write.mode("append").partitionBy(name).parquet(table_path)
 
     writer = purchases.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -116,4 +123,4 @@ def purchase_dedup_stream(
 def stored_purchases(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored transactions without their storage bucket column."""
     stored = spark.read.parquet(table_path)
-    return stored.drop("_bucket")
+    return stored.drop(*(c for c in stored.columns if c.startswith(BUCKET)))

@@ -93,7 +93,7 @@ def test_flatten_record_cases():
 
     assert flat({"a": {"b": {"c": "1"}}})[0] == {"a_b_c": "1"}
     assert flat({"a": [{"x": 1}, {"x": 2, "y": 3}]})[0] == {"a_0_x": "1", "a_1_x": "2", "a_1_y": "3"}
-    assert flat({"a": [], "b": {}, "c": None})[0] == {}
+    assert flat({"a": [], "b": {}, "c": None})[0] == {"c": None}
     assert flat({"a_b": 1, "a": {"b": 2}})[1] == "a_b"
 
 
@@ -221,9 +221,65 @@ def test_discover_files_keeps_hidden_and_empty_files(spark, tmp_path):
     found = discover_files(spark, str(tmp_path), "*.json")
     got = sorted((r["relative"], r["size"]) for r in found.collect())
     assert got == [("json/a/_hidden.json", 8), ("json/a/b/.dot.json", 2), ("json/a/b/empty.json", 0), ("json/top.json", 2)]
-    from tablekit.sources.files import list_tree
-
-    walked = list_tree(spark, str(tmp_path), driver_entries=1).where("relative LIKE '%.json'")
-    assert sorted((r["relative"], r["size"]) for r in walked.collect()) == got
     contents = {r["relative"]: bytes(r["content"]) for r in read_file_bytes(found).collect()}
     assert contents["json/a/_hidden.json"] == b'{"x": 1}' and contents["json/a/b/empty.json"] == b""
+
+
+def test_long_quoted_field_stays_one_field(spark, tmp_path):
+    from tablekit.sources.csv_files import read_csv_drop_malformed
+
+    long = "x, " * 70_000
+    (tmp_path / "a.csv").write_text(f'id,name\n1,"{long}"\n2,"say ""hi"", then go"\n3,too,many\n')
+    rows, dropped = read_csv_drop_malformed(spark, str(tmp_path / "a.csv"), "id INT, name STRING")
+    assert [(r.id, r.name) for r in rows.orderBy("id").collect()] == [(1, long), (2, 'say "hi", then go')]
+    assert dropped.first().dropped_records == 1
+
+
+def test_zipped_csv_reads_long_fields_and_skips_blank_lines(spark):
+    import io
+    import zipfile
+
+    from tablekit.sources.binary import zipped_csv_records
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        zf.writestr("a.csv", "id,name\n1," + "x" * 200_000 + "\n\n2,b\n")
+    files = spark.createDataFrame([("a.zip", buffer.getvalue())], "path string, content binary")
+    assert [(r.id, len(r.name)) for r in zipped_csv_records(files, ["id", "name"]).collect()] == [("1", 200_000), ("2", 1)]
+
+
+def test_encrypted_member_is_reported(spark):
+    import io
+    import zipfile
+
+    from tablekit.sources.binary import unzip_members
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        zf.writestr("a.txt", "text")
+    # Made up for the test: the flag says that the member is encrypted.
+    content = bytearray(buffer.getvalue())
+    content[6] |= 1
+    content[content.index(b"PK\x01\x02") + 8] |= 1
+    row = unzip_members(spark.createDataFrame([("a.zip", bytes(content))], "path string, content binary")).first()
+    assert row.member == "a.txt" and "unreadable member" in row.error
+
+
+def test_final_carriage_return_without_line_feed_stays():
+    import gzip
+
+    from tablekit.sources.binary import iter_gzip_lines
+
+    assert list(iter_gzip_lines(gzip.compress(b"a\r\nb\r"))) == ["a", "b\r"]
+
+
+def test_flattened_json_keeps_null_keys_array_widths_and_number_text(spark):
+    from tablekit.sources.json_docs import flatten_json_records, flatten_rejects, invalid_documents
+
+    # Made-up documents, one of them invalid and one with names that collide.
+    docs = ['{"n": null, "f": [{"x": 1}, {}], "g": [[1.50]]}', '{"a_b": null, "a": {"b": 1}}', '{"x": NaN}']
+    files = spark.createDataFrame([(f"{i}.json", d.encode()) for i, d in enumerate(docs)], "path string, content binary")
+    row = flatten_json_records(files).first().asDict()
+    assert row == {"path": "0.json", "record_no": 0, "n": None, "f_0_x": "1", "f_1_x": None, "g": "[1.50]"}
+    assert [r.colliding_name for r in flatten_rejects(files).collect()] == ["a_b"]
+    assert [r.path for r in invalid_documents(files).collect()] == ["2.json"]
