@@ -1,7 +1,7 @@
 """Exact set-similarity join of documents on their word shingles.
 
 Two documents can only be similar if they share one of their rarest shingles, so
-only those are indexed. An index list holds the documents with one shingle, by
+only those are indexed, once for all documents with the same set. An index list holds the documents with one shingle, by
 set size and by the shingle's place in the set; members whose sizes or places
 rule out enough overlap are skipped without a look at their sets. A document is
 first compared with the one set it shares most rare shingles with. That answer
@@ -11,6 +11,7 @@ other. What is left are pairs from one list that are in different groups.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,7 +96,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def rarest_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``doc_id``, the set size ``n`` and the ``rare`` shingles of each set, rarest first.
+    """``doc_id``, set size ``n``, a digest ``same`` of the set, and its ``rare`` shingles, rarest first.
 
     A similar set shares at least one of its own rarest with them: there are
     as many as the set can lack, and one more.
@@ -103,19 +104,29 @@ def rarest_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, chosen = [], []
+            sizes, digests, chosen = [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingles(text)
                 sizes.append(len(found))
+                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 kept = len(found) - -(-len(found) * LEAST_PERCENT // 100) + 1 if len(found) else 0
                 # The hashes are sorted, so equal counts keep their order.
                 chosen.append(found[np.argsort(counts[counter_of(found)], kind="stable")[:kept]].view(np.int64))
             ends = np.cumsum([0, *map(len, chosen)]).astype(np.int32)
             values = pa.array(np.concatenate([np.empty(0, np.int64), *chosen]))
             lists = pa.ListArray.from_arrays(pa.array(ends), values)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), lists], ["doc_id", "n", "rare"])
+            columns = [batch.column(0), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "same", "rare"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rare, "doc_id long, n int, rare array<bigint>")
+    schema = "doc_id long, n int, same binary, rare array<bigint>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rare, schema)
+
+
+def equal_sets(rare: DataFrame) -> DataFrame:
+    """Documents whose set an earlier one has too: ``doc_id``, ``same``, and the ``first`` with it."""
+    sets = rare.where("n > 0 and doc_id is not null").select("doc_id", "same")
+    shared = sets.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return sets.join(bounded_broadcast(shared.drop("last")), "same").where("doc_id > first").select("doc_id", "same", "first")
 
 
 def may_be_similar(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
@@ -126,6 +137,7 @@ def may_be_similar(n: Column, place: Column, other_n: Column, other_place: Colum
 
 def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar."""
+    pairs = bounded_broadcast(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +147,13 @@ def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     wanted = docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(ids), "doc_id", "left_semi")
     sets = written(wanted.select("doc_id", "text").mapInArrow(full, "id long, set array<bigint>"), "sets")
-    left = sets.select(F.col("id").alias("a"), F.col("set").alias("a_set"))
-    right = sets.select(F.col("id").alias("b"), F.col("set").alias("b_set"))
+    # Pairs and ids go to the sets, so that each set moves once, to its partner.
+    left = sets.join(bounded_broadcast(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
+    left = left.select(F.col("id").alias("a"), F.col("set").alias("a_set"))
+    right = sets.withColumnRenamed("id", "b").join(pairs, "b").select("a", "b", F.col("set").alias("b_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     close = shared * (100 + LEAST_PERCENT) >= (F.size("a_set") + F.size("b_set")) * LEAST_PERCENT
-    return pairs.join(left, "a").join(right, "b").where(close).select("a", "b")
+    return right.join(left, "a").where(close).select("a", "b")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -151,7 +165,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     with nothing. No pair is left out, and no group is written out as pairs.
     """
     rare = written(rarest_shingles(docs, shingle_counts(docs)), "rare-shingles")
-    posted = rare.where("doc_id is not null").select(
+    copies = bounded_broadcast(equal_sets(rare).distinct())
+    posted = rare.where("doc_id is not null").join(copies, ["doc_id", "same"], "left_anti").select(
         F.col("doc_id").alias("id"), "n", F.posexplode("rare").alias("place", "shingle")
     )
     by_size = Window.partitionBy("shingle").orderBy("n", "id")
@@ -167,7 +182,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     shares = led.groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).count()
     closest = shares.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-    links = written(similar(docs, written(closest.select("a", "b"), "pairs")), "links")
+    links = written(similar(docs, closest.select("a", "b")), "links")
 
     groups = connected_components(links)
     member = lists.select("shingle", "id", "n", "place").join(groups, "id", "left").withColumn(
@@ -181,10 +196,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     open_lists = written(member.join(largest.where("groups > 1").drop("groups"), "shingle"), "open-lists")
     x, y = open_lists.where("group != largest").alias("x"), open_lists.alias("y")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
-    fits = may_be_similar(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
-    rest = x.join(y, apart & fits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    more = similar(docs, written(rest.distinct(), "pairs"))
-    components = connected_components(links.union(more)).withColumnRenamed("id", "doc_id")
+    once = (F.col("y.group") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
+    smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    shared = (
+        x.join(y, apart & once & (smaller * 100 >= larger * LEAST_PERCENT))
+        .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), smaller.alias("smaller"), larger.alias("larger"))
+        .count()
+    )
+    # Shingles that two sets share are among the rare ones of both, or beyond
+    # those of one of them.
+    overlap = F.col("count") + F.ceil(F.col("larger") * LEAST_PERCENT / 100) - 1
+    rest = shared.where(overlap * (100 + LEAST_PERCENT) >= (F.col("smaller") + F.col("larger")) * LEAST_PERCENT)
+    more = similar(docs, rest.select("a", "b"))
+    every_link = links.union(more).union(copies.select("doc_id", "first"))
+    components = connected_components(every_link).withColumnRenamed("id", "doc_id")
     return rare.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
