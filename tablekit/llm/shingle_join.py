@@ -3,8 +3,9 @@
 Two documents can only be similar if they share one of their rarest shingles, so
 only those are indexed, once for all documents with the same set. An index list holds the documents with one shingle, by
 set size and by the shingle's place in the set; members whose sizes or places
-rule out enough overlap are skipped without a look at their sets. A document is
-first compared with the one set it shares most rare shingles with. That answer
+rule out enough overlap are skipped without a look at their sets. Each list is led
+by its most central document, and a document is first compared with the leader
+that it shares most rare shingles with. That answer
 decides for its whole group: members of one group need no comparison with each
 other. What is left are pairs from one list that are in different groups.
 """
@@ -156,6 +157,15 @@ def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return right.join(left, "a").where(close).select("a", "b")
 
 
+def central(posted: DataFrame) -> DataFrame:
+    """``id`` and how ``central`` it is: the members of its index lists for each of its shingles.
+
+    Edits bring shingles that few others have, so among near copies the text
+    they were made from, or the one with the fewest edits, comes first.
+    """
+    return posted.groupBy("id").agg((F.sum("members") / F.first("n")).alias("central"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -169,15 +179,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     posted = rare.where("doc_id is not null").join(copies, ["doc_id", "same"], "left_anti").select(
         F.col("doc_id").alias("id"), "n", F.posexplode("rare").alias("place", "shingle")
     )
-    by_size = Window.partitionBy("shingle").orderBy("n", "id")
-    entry = F.struct("id", "n", "place")
-    lists = written(
-        posted.withColumn("first", F.first(entry).over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next", F.lead("id").over(by_size))
-        .where("first.id != id or next is not null"),
-        "lists",
-    )
-    led = lists.where("first.id != id").where(
+    members = F.count("*").over(Window.partitionBy("shingle"))
+    posted = written(posted.withColumn("members", members).where("members > 1"), "posted")
+    lists = written(posted.join(central(posted), "id").drop("members"), "lists")
+    leader = lists.groupBy("shingle").agg(F.max(F.struct("central", "id", "n", "place")).alias("first"))
+    led = lists.join(leader, "shingle").where("first.id != id").where(
         may_be_similar(F.col("n"), F.col("place"), F.col("first.n"), F.col("first.place"))
     )
     shares = led.groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).count()
