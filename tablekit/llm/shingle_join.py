@@ -131,8 +131,12 @@ def equal_sets(rare: DataFrame) -> DataFrame:
 
 
 def may_be_similar(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
-    """Whether two sets can be similar if a shingle at these places is the first they share."""
-    overlap = F.least(n - place, other_n - other_place)
+    """Whether two sets can be similar if they share a shingle at these places.
+
+    Both sets are in the same order, so they share at most what the shorter
+    part before the shingle holds, and the shorter part from it on.
+    """
+    overlap = F.least(place, other_place) + F.least(n - place, other_n - other_place)
     return overlap * (100 + LEAST_PERCENT) >= (n + other_n) * LEAST_PERCENT
 
 
@@ -204,8 +208,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
     once = (F.col("y.group") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
     smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    near = may_be_similar(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
     shared = (
-        x.join(y, apart & once & (smaller * 100 >= larger * LEAST_PERCENT))
+        x.join(y, apart & once & near & (smaller * 100 >= larger * LEAST_PERCENT))
         .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), smaller.alias("smaller"), larger.alias("larger"))
         .count()
     )
