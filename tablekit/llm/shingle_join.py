@@ -1,13 +1,17 @@
 """Exact set-similarity join of documents on their word shingles.
 
 Two documents can only be similar if they share one of their rarest shingles, so
-only those are indexed, once for all documents with the same set. An index list holds the documents with one shingle, by
-set size and by the shingle's place in the set; members whose sizes or places
-rule out enough overlap are skipped without a look at their sets. Each list is led
-by its most central document, and a document is first compared with the leader
-that it shares most rare shingles with. That answer
-decides for its whole group: members of one group need no comparison with each
-other. What is left are pairs from one list that are in different groups.
+only those are indexed, once for all documents with the same set. An index list
+holds the documents with one shingle, by set size and by the shingle's place in
+the set; members whose sizes or places rule out enough overlap are skipped
+without a look at their sets.
+
+Most lists of near copies hold variants of one text. Each document is therefore
+compared in full with one leader, and what that shows answers for its neighbours:
+two documents with the same leader can only be similar if they share a shingle
+that the leader lacks, or if each has enough in common with the leader. The first
+are found by an index of the differences, which is short where texts differ by
+edits. Documents with different leaders are looked up in the index lists.
 """
 
 from __future__ import annotations
@@ -22,15 +26,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.components import connected_components
-from tablekit.llm.frames import load, written
+from tablekit.llm.frames import computed, load, written
 from tablekit.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
 # Sets are similar if 100 * intersection >= LEAST_PERCENT * union.
 LEAST_PERCENT = 80
+# Jaccard distance obeys the triangle inequality: a set further from its leader
+# than twice the allowed distance is not similar to any set that the leader is.
+LEADER_PERCENT = 2 * LEAST_PERCENT - 100
 
 # Counters that tell frequent shingles from rare ones, at any amount of text.
-COUNTERS_LOG2 = 16
+COUNTERS_LOG2 = 19
 REMEMBERED_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,24 +85,30 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     results. Each task sends one array; a few tasks add them up.
     """
 
-    def summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTERS_LOG2, dtype="<i8")
-        for part in parts:
-            total += part
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
-
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (text for batch in batches for text in batch.column(0).to_pylist())
-        yield from summed(np.bincount(counter_of(shingles(t)), minlength=1 << COUNTERS_LOG2) for t in texts)
+        total = np.zeros(1 << COUNTERS_LOG2, dtype="<u4")
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(total, counter_of(shingles(text)), 1)
+        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     def of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from summed(np.frombuffer(c, "<i8") for b in batches for c in b.column(0).to_pylist())
+        total = np.zeros(1 << COUNTERS_LOG2, dtype="<i8")
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_buffer(), "<u4")
+        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     counts = docs.select("text").mapInArrow(of_texts, "counts binary").repartition(8)
     rows = counts.mapInArrow(of_counts, "counts binary").collect()
     return sum(np.frombuffer(row.counts, "<i8") for row in rows)
 
 
+def rarest_first(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The shingles of a set in the order that all sets share; equal counts keep the order of the hashes."""
+    return found[np.argsort(counts[counter_of(found)], kind="stable")].view(np.int64)
+
+
 def rarest_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """``doc_id``, set size ``n``, a digest ``same`` of the set, and its ``rare`` shingles, rarest first.
 
@@ -111,8 +124,7 @@ def rarest_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 kept = len(found) - -(-len(found) * LEAST_PERCENT // 100) + 1 if len(found) else 0
-                # The hashes are sorted, so equal counts keep their order.
-                chosen.append(found[np.argsort(counts[counter_of(found)], kind="stable")[:kept]].view(np.int64))
+                chosen.append(rarest_first(found, counts)[:kept])
             ends = np.cumsum([0, *map(len, chosen)]).astype(np.int32)
             values = pa.array(np.concatenate([np.empty(0, np.int64), *chosen]))
             lists = pa.ListArray.from_arrays(pa.array(ends), values)
@@ -130,24 +142,28 @@ def equal_sets(rare: DataFrame) -> DataFrame:
     return sets.join(bounded_broadcast(shared.drop("last")), "same").where("doc_id > first").select("doc_id", "same", "first")
 
 
-def may_be_similar(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
-    """Whether two sets can be similar if they share a shingle at these places.
+def enough(overlap: Column, n: Column, other_n: Column, percent: int = LEAST_PERCENT) -> Column:
+    """Whether sets of these sizes with this overlap have a Jaccard similarity of ``percent``."""
+    return overlap * (100 + percent) >= (n + other_n) * percent
+
+
+def most_overlap(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
+    """The largest possible overlap of two sets that share a shingle at these places.
 
     Both sets are in the same order, so they share at most what the shorter
     part before the shingle holds, and the shorter part from it on.
     """
-    overlap = F.least(place, other_place) + F.least(n - place, other_n - other_place)
-    return overlap * (100 + LEAST_PERCENT) >= (n + other_n) * LEAST_PERCENT
+    return F.least(place, other_place) + F.least(n - place, other_n - other_place)
 
 
-def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose full sets are similar."""
+def differences(docs: DataFrame, pairs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with their set sizes ``a_n`` and ``n``, and ``extra``: what b has and a lacks, rarest first."""
     pairs = bounded_broadcast(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text).view(np.int64) for text in batch.column(1).to_pylist()]
+            sets = [rarest_first(shingles(text), counts) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "set"])
 
     wanted = docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(ids), "doc_id", "left_semi")
@@ -156,9 +172,8 @@ def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     left = sets.join(bounded_broadcast(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
     left = left.select(F.col("id").alias("a"), F.col("set").alias("a_set"))
     right = sets.withColumnRenamed("id", "b").join(pairs, "b").select("a", "b", F.col("set").alias("b_set"))
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    close = shared * (100 + LEAST_PERCENT) >= (F.size("a_set") + F.size("b_set")) * LEAST_PERCENT
-    return right.join(left, "a").where(close).select("a", "b")
+    both = computed(right.join(left, "a"), "extra", F.array_except("b_set", "a_set"))
+    return both.select("a", "b", F.size("a_set").alias("a_n"), F.size("b_set").alias("n"), "extra")
 
 
 def central(posted: DataFrame) -> DataFrame:
@@ -170,6 +185,44 @@ def central(posted: DataFrame) -> DataFrame:
     return posted.groupBy("id").agg((F.sum("members") / F.first("n")).alias("central"))
 
 
+def leaders(lists: DataFrame) -> DataFrame:
+    """The leader ``a`` of each document ``b`` that has one.
+
+    Each list proposes its most central document. Of the leaders proposed, a
+    document takes the one proposed to most documents, so that the variants of
+    one text get one leader.
+    """
+    first = lists.groupBy("shingle").agg(F.max(F.struct("central", "id", "n", "place")).alias("first"))
+    overlap = most_overlap(F.col("n"), F.col("place"), F.col("first.n"), F.col("first.place"))
+    led = lists.join(first, "shingle").where("first.id != id").where(
+        enough(overlap, F.col("n"), F.col("first.n"), LEADER_PERCENT)
+    )
+    proposed = written(led.groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).count(), "proposed")
+    reach = proposed.groupBy("a").agg(F.count("*").alias("reach"))
+    own = reach.select(F.col("a").alias("b"), F.col("reach").alias("own_reach"))
+    ranked = proposed.join(bounded_broadcast(reach), "a").join(own, "b", "left")
+    above = F.struct("reach", "a") > F.struct(F.coalesce("own_reach", F.lit(0)).alias("reach"), F.col("b").alias("a"))
+    return ranked.where(above).groupBy("b").agg(F.max_by("a", F.struct("reach", "count", "a")).alias("a")).select("a", "b")
+
+
+def across(rows: DataFrame, keys: list[str], part: str, name: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Two sides ``x`` and ``y`` and their join condition: equal ``keys``, different parts and groups.
+
+    The largest part under a key is compared with the others, never with itself.
+    """
+    sizes = rows.groupBy(*keys, part).count()
+    largest = sizes.groupBy(*keys).agg(
+        F.max_by(part, F.struct("count", part)).alias("largest"), F.count("*").alias("parts")
+    )
+    rows = written(rows.join(largest.where("parts > 1").drop("parts"), keys), name)
+    x, y = rows.where(F.col(part) != F.col("largest")).alias("x"), rows.alias("y")
+    apart = (F.col(f"x.{part}") != F.col(f"y.{part}")) & (F.col("x.group") != F.col("y.group"))
+    once = (F.col(f"y.{part}") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
+    for key in keys:
+        apart &= F.col(f"x.{key}") == F.col(f"y.{key}")
+    return x, y, apart & once
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -178,7 +231,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     its own id. Rows with one id count as one document; rows without an id link
     with nothing. No pair is left out, and no group is written out as pairs.
     """
-    rare = written(rarest_shingles(docs, shingle_counts(docs)), "rare-shingles")
+    counts = shingle_counts(docs)
+    rare = written(rarest_shingles(docs, counts), "rare-shingles")
     copies = bounded_broadcast(equal_sets(rare).distinct())
     posted = rare.where("doc_id is not null").join(copies, ["doc_id", "same"], "left_anti").select(
         F.col("doc_id").alias("id"), "n", F.posexplode("rare").alias("place", "shingle")
@@ -186,40 +240,53 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = F.count("*").over(Window.partitionBy("shingle"))
     posted = written(posted.withColumn("members", members).where("members > 1"), "posted")
     lists = written(posted.join(central(posted), "id").drop("members"), "lists")
-    leader = lists.groupBy("shingle").agg(F.max(F.struct("central", "id", "n", "place")).alias("first"))
-    led = lists.join(leader, "shingle").where("first.id != id").where(
-        may_be_similar(F.col("n"), F.col("place"), F.col("first.n"), F.col("first.place"))
-    )
-    shares = led.groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).count()
-    closest = shares.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-    links = written(similar(docs, closest.select("a", "b")), "links")
 
+    rarest = F.floor(F.col("n") * (100 - LEAST_PERCENT) / 100) + 1
+    compared = differences(docs, leaders(lists), counts).select(
+        "a", "b", "a_n", "n", (F.col("n") - F.size("extra")).alias("shared"), F.slice("extra", 1, rarest.cast("int")).alias("extra")
+    )
+    compared = written(compared.distinct(), "compared")
+    links = compared.where(enough(F.col("shared"), F.col("n"), F.col("a_n"))).select("a", "b")
     groups = connected_components(links)
-    member = lists.select("shingle", "id", "n", "place").join(groups, "id", "left").withColumn(
-        "group", F.coalesce("component_id", "id")
-    ).drop("component_id")
-    # The largest group of each list is compared with the others, not with itself.
-    sizes = member.groupBy("shingle", "group").count()
-    largest = sizes.groupBy("shingle").agg(
-        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")
+
+    # An id with several texts has several answers; it is looked up like one without a leader.
+    answers = F.count("*").over(Window.partitionBy("b"))
+    led = compared.withColumn("answers", answers).where("answers = 1").select(
+        F.col("b").alias("id"), F.col("a").alias("lead"), "n", "shared", "extra"
     )
-    open_lists = written(member.join(largest.where("groups > 1").drop("groups"), "shingle"), "open-lists")
-    x, y = open_lists.where("group != largest").alias("x"), open_lists.alias("y")
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
-    once = (F.col("y.group") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
-    smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-    near = may_be_similar(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
-    shared = (
-        x.join(y, apart & once & near & (smaller * 100 >= larger * LEAST_PERCENT))
-        .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), smaller.alias("smaller"), larger.alias("larger"))
-        .count()
+    led = led.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    least = bounded_broadcast(led.groupBy("lead").agg(F.min("n").alias("least")))
+    led = written(led.join(least, "lead"), "led")
+
+    member = lists.select("shingle", "id", "n", "place").join(led.select("id", "lead"), "id", "left")
+    member = member.join(groups, "id", "left").select(
+        "shingle", "id", "n", "place", F.coalesce("lead", "id").alias("lead"), F.coalesce("component_id", "id").alias("group")
     )
+    x_n, y_n = F.col("x.n"), F.col("y.n")
+    smaller, larger = F.least(x_n, y_n), F.greatest(x_n, y_n)
+    a, b = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    x, y, apart = across(member, ["shingle"], "lead", "open-lists")
+    new = (F.col("x.lead") != F.col("y.id")) & (F.col("y.lead") != F.col("x.id"))
+    near = enough(most_overlap(x_n, F.col("x.place"), y_n, F.col("y.place")), x_n, y_n) & enough(smaller, smaller, larger)
+    found = x.join(y, apart & new & near).groupBy(a, b, smaller.alias("smaller"), larger.alias("larger")).count()
     # Shingles that two sets share are among the rare ones of both, or beyond
     # those of one of them.
     overlap = F.col("count") + F.ceil(F.col("larger") * LEAST_PERCENT / 100) - 1
-    rest = shared.where(overlap * (100 + LEAST_PERCENT) >= (F.col("smaller") + F.col("larger")) * LEAST_PERCENT)
-    more = similar(docs, rest.select("a", "b"))
-    every_link = links.union(more).union(copies.select("doc_id", "first"))
+    found = found.where(enough(overlap, F.col("smaller"), F.col("larger"))).select("a", "b")
+
+    # Same leader: by what both have and the leader lacks, or by what all three share.
+    own = led.select("lead", F.explode("extra").alias("shingle"), F.lit(True).alias("own"), "id", "n", "shared", "group")
+    inside = led.where(enough(F.col("shared"), F.col("n"), F.col("least"))).drop("n", "extra", "least")
+    inside = lists.select("id", "n", "shingle").join(inside, "id").select(
+        "lead", "shingle", F.lit(False).alias("own"), "id", "n", "shared", "group"
+    )
+    x, y, apart = across(own.union(inside), ["lead", "shingle", "own"], "group", "open-differences")
+    overlap = F.least("x.shared", "y.shared")
+    overlap += F.when(F.col("x.own"), F.least(x_n - F.col("x.shared"), y_n - F.col("y.shared"))).otherwise(0)
+    found = found.union(x.join(y, apart & enough(overlap, x_n, y_n)).select(a, b)).distinct()
+
+    more = differences(docs, found, counts).where(enough(F.col("n") - F.size("extra"), F.col("n"), F.col("a_n")))
+    every_link = links.union(more.select("a", "b")).union(copies.select("doc_id", "first"))
     components = connected_components(every_link).withColumnRenamed("id", "doc_id")
     return rare.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
