@@ -16,18 +16,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     hangs the larger neighbours of every id on its smallest neighbour, then the
     smaller ones, until every id hangs directly on the smallest of its
     component; the number of rounds grows with the logarithm of the longest
-    chain. Minima are combined before they are shuffled, so an id with very
-    many links is no burden to one task.
+    chain. Minima are combined before they are shuffled and written before they
+    are joined, so that adaptive execution can broadcast them or split an id
+    with very many links.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     edges, before = written(edges, "links"), None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        least = least.select("a", F.least("a", "least").alias("least"))
+        least = written(least.select("a", F.least("a", "least").alias("least")), "least")
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.where("a > b").distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        larger = written(larger.where("a > b").distinct(), "larger")
+        least = written(larger.groupBy("a").agg(F.min("b").alias("least")), "least")
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = written(smaller.where("a > b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
