@@ -71,7 +71,8 @@ def shingles(text: str | None) -> np.ndarray:
     for first in range(length):
         mixed = mixed * MIX + hashes[first : len(words) - length + 1 + first]
     mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed * MIX)
+    found = np.sort(mixed * MIX)
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def counter_of(hashes: np.ndarray) -> np.ndarray:
@@ -88,8 +89,8 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTERS_LOG2, dtype="<u4")
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, counter_of(shingles(text)), 1)
+            found = [np.empty(0, np.uint64), *map(shingles, batch.column(0).to_pylist())]
+            total += np.bincount(counter_of(np.concatenate(found)), minlength=len(total)).astype("<u4")
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     def of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
