@@ -15,7 +15,7 @@ coefficients come back to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -74,32 +74,59 @@ def split_by_drive(df: DataFrame, test_share: int = 20) -> tuple[DataFrame, Data
     return df.where(bucket >= test_share), df.where(bucket < test_share)
 
 
-def drive_failure_classifier(drives: DataFrame, horizon_days: int = 7, seed: int = 7) -> DataFrame:
-    """Held-out drive days with their label, failure probability and prediction.
+def fit_failure_model(labeled: DataFrame, names: list[str], horizon_days: int) -> PipelineModel:
+    """A logistic regression of ``label`` on the feature columns ``names``.
 
-    The feature table (one row per drive day) is written once to the
-    checkpoint folder and shared by the class-share count, training and
-    scoring. Positive days are rare, so each class is weighted by the other's
-    share in the training set.
+    The last days of the data are left out unless a failure followed: whether
+    those drives fail within the horizon is not known yet. Positive days are
+    rare, so each class is weighted by the other's share.
     """
-    labeled, names = with_features(with_labels(drive_days(drives), horizon_days))
-    labeled = materialize(labeled)
-    train, test = split_by_drive(labeled)
+    known = F.date_sub(labeled.select(F.max("date")).scalar(), horizon_days - 1)
+    train = labeled.where((F.col("label") == 1.0) | (F.col("date") <= known))
     positives = train.agg(F.avg("label")).first()[0] or 0.0
     weight = F.when(F.col("label") == 1.0, F.lit(1.0 - positives)).otherwise(F.lit(max(positives, 1e-6)))
-    model = Pipeline(stages=[
+    return Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                            regParam=0.01, elasticNetParam=0.0, maxIter=50, family="binomial"),
     ]).fit(train.withColumn("weight", weight))
-    scored = model.transform(test)
-    return scored.select(
+
+
+def drive_failure_classifier(drives: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Held-out drive days with their label, failure probability and prediction.
+
+    The feature table (one row per drive day) is written once to the
+    checkpoint folder and shared by the class-share count, training and
+    scoring.
+    """
+    labeled, names = with_features(with_labels(drive_days(drives), horizon_days))
+    train, test = split_by_drive(materialize(labeled))
+    return fit_failure_model(train, names, horizon_days).transform(test).select(
         "serial_number", "date", "model", F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("failure_probability"),
-        F.col("prediction").cast("int").alias("predicted"),
+        vector_to_array("probability")[1].alias("failure_probability"), F.col("prediction").cast("int").alias("predicted"),
+    )
+
+
+def drive_failure_risk(drives: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Every drive on its latest day, with the probability that it fails within the horizon.
+
+    The model learns from all drives. Drives whose latest day reports a failure
+    are left out.
+    """
+    labeled, names = with_features(with_labels(drive_days(drives), horizon_days))
+    labeled = materialize(labeled)
+    latest = labeled.groupBy("serial_number").agg(F.max("date").alias("date"))
+    today = labeled.join(latest, ["serial_number", "date"]).where("failure = 0")
+    return fit_failure_model(labeled, names, horizon_days).transform(today).select(
+        "serial_number", "date", "model", vector_to_array("probability")[1].alias("failure_probability")
     )
 
 
 def drive_failure_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``drive_stats``, train the failure classifier and score the held-out drives."""
     return drive_failure_classifier(read_table(spark, data_dir, "drive_stats"))
+
+
+def drive_failure_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``drive_stats`` and rate the risk of every drive still running."""
+    return drive_failure_risk(read_table(spark, data_dir, "drive_stats"))

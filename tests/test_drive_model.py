@@ -8,7 +8,9 @@ import random
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tablekit.plans.drive_model import drive_failure_classifier, split_by_drive, with_labels, drive_days
+from tablekit.plans.drive_model import (
+    drive_days, drive_failure_classifier, drive_failure_risk, split_by_drive, with_labels,
+)
 
 
 def telemetry(spark, drives=300, days=20, seed=3):
@@ -45,3 +47,22 @@ def test_classifier_separates_held_out_drives(spark):
         scored.withColumn("label", F.col("label").cast("double")))
     assert auc > 0.9
     assert scored.where((F.col("failure_probability") < 0) | (F.col("failure_probability") > 1)).count() == 0
+
+
+def test_every_running_drive_gets_a_risk(spark):
+    # Drives S0000, S0005, ... fail on the last day; up to the day before they still run.
+    df = telemetry(spark).where("date < '2022-01-20'").union(telemetry(spark, drives=1))
+    risk = {r.serial_number: r.failure_probability for r in drive_failure_risk(df).collect()}
+    assert set(risk) == {f"S{i:04d}" for i in range(1, 300)}
+
+
+def test_days_with_unknown_outcome_do_not_train(spark):
+    # Drives that are about to fail look healthy by label: their failure lies beyond the data.
+    early = telemetry(spark, seed=4).selectExpr(
+        "date_sub(date, 30) date", "concat('E', serial_number) serial_number", "model", "capacity_bytes",
+        "failure", "smart_5_raw", "smart_197_raw", "smart_9_raw",
+    )
+    risk = drive_failure_risk(early.union(telemetry(spark).where("date < '2022-01-20'"))).where("serial_number like 'S%'")
+    failing = F.substring("serial_number", 2, 4).cast("int") % 5 == 0
+    least, most = risk.agg(F.min(F.when(failing, F.col("failure_probability"))), F.max(F.when(~failing, F.col("failure_probability")))).first()
+    assert least > 0.5 > most
