@@ -45,6 +45,12 @@ def parsed_rides(rides: DataFrame) -> DataFrame:
     )
 
 
+def dated_rides(rides: DataFrame) -> DataFrame:
+    """Rides with their ``started`` timestamp and start ``date``; the end is not read."""
+    started = with_columns_once(rides, {"started": parse_timestamp("started_at")})
+    return started.withColumn("date", F.to_date("started"))
+
+
 _TS = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 _STARTED_SQL = (
     f"CASE WHEN regexp_full_match(started_at, {_TS}) "
@@ -65,7 +71,7 @@ FROM (SELECT *, {_STARTED_SQL} AS started, {_ENDED_SQL} AS ended FROM rides)
 
 def daily_ride_count(rides: DataFrame) -> DataFrame:
     """Rides per start date; rows whose start does not parse are left out."""
-    dated = parsed_rides(rides).where(F.col("date").isNotNull())
+    dated = dated_rides(rides).where(F.col("date").isNotNull())
     return daily_counts(dated, "date", name="ride_count")
 
 
@@ -76,7 +82,7 @@ SELECT date, COUNT(*) AS ride_count FROM ({_PARSED_SQL}) WHERE date IS NOT NULL
 
 def start_time_report(rides: DataFrame) -> DataFrame:
     """One row: all rides and those whose start time is null or does not parse."""
-    p = parsed_rides(rides)
+    p = dated_rides(rides)
     return p.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("started").isNull()).alias("unparseable_start"),
@@ -146,7 +152,7 @@ LEFT JOIN d p ON p.date = d.date - INTERVAL 7 DAY
 
 def ride_member_daily_counts(rides: DataFrame) -> DataFrame:
     """Rides per (date, rider type, bike type) and their share of the date's rides."""
-    dated = parsed_rides(rides).where(F.col("date").isNotNull())
+    dated = dated_rides(rides).where(F.col("date").isNotNull())
     counts = dated.groupBy("date", "member_casual", "rideable_type").agg(
         F.count(F.lit(1)).alias("rides")
     )
@@ -163,7 +169,7 @@ FROM ({_PARSED_SQL}) WHERE date IS NOT NULL GROUP BY 1, 2, 3
 
 def station_daily_ride_counts(rides: DataFrame) -> DataFrame:
     """Rides per (date, start station) with the station's rank that date (ties share)."""
-    dated = parsed_rides(rides).where(
+    dated = dated_rides(rides).where(
         F.col("date").isNotNull() & F.col("start_station_name").isNotNull()
     )
     counts = dated.groupBy("date", "start_station_name").agg(F.count(F.lit(1)).alias("rides"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablekit.plans.rides import duration_alerts, parsed_rides
+from tablekit.plans.rides import dated_rides, duration_alerts
 from tablekit.quality.constraints import trim_all
 from tablekit.sinks.files import path_exists, replace_folder
 
@@ -46,7 +46,7 @@ def daily_ride_counts_stream(
     a replayed batch after a failure writes the same table again. Returns the
     started query.
     """
-    dated = parsed_rides(rides).where(F.col("date").isNotNull())
+    dated = dated_rides(rides).where(F.col("date").isNotNull())
     counts = dated.groupBy("date").agg(F.count(F.lit(1)).alias("ride_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
