@@ -197,12 +197,12 @@ SELECT month, from_station_name, trip_count FROM (
 def daily_top_stations(trips: DataFrame, days: int = 14, top: int = 3) -> DataFrame:
     """Top ``top`` start stations, ties kept, on each of the last ``days`` days.
 
-    The last date is a scalar subquery, so the plan stays lazy and the filter
-    runs before the aggregate.
+    The first date is a scalar subquery, so the plan stays lazy. The filter is on
+    the stored column, so that the Parquet reader can skip older data.
     """
-    dated = trips.select(_date(trips).alias("date"), "from_station_name")
-    last = dated.select(F.max("date")).scalar()
-    recent = dated.where(F.col("date") > F.date_sub(last, days))
+    stored = "date" if "date" in trips.columns else "start_time"
+    first = F.date_sub(F.to_date(F.max(stored)), days - 1).cast(trips.schema[stored].dataType)
+    recent = trips.where(F.col(stored) >= trips.select(first).scalar()).select(_date(trips).alias("date"), "from_station_name")
     counts = recent.groupBy("date", "from_station_name").agg(F.count(F.lit(1)).alias("trip_count"))
     return ranked_within(counts, ["date"], "trip_count", max_rank=top).select(
         "date", "from_station_name", "trip_count"
