@@ -3,12 +3,13 @@
 Known formats seed a bootstrap. The two words before a seed are a lexical
 pattern. Patterns and the identifiers seen after them form a graph: a pattern is
 as sure as the identifiers it precedes, an identifier as sure as its patterns.
-After a few rounds, sure patterns mark identifiers of unknown format.
+After a few rounds, sure patterns mark identifiers of unknown format, also those
+written in several words, such as local telephone numbers and spelled addresses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.frames import computed, free_name, load, written
@@ -32,6 +33,17 @@ FORMATS = {
 # A word of letters, digits and joining marks with five digits or more.
 IDENTIFIER = r"(?<![^\s(\"'])(?=(?:[A-Za-z/._-]{0,12}[0-9]){5})[A-Za-z0-9][A-Za-z0-9/._-]*+"
 
+# Identifiers in several words: account numbers in groups of four, digits in
+# groups with five digits or more, and addresses whose "@" or dots may be spelled.
+_NAME = r"[\p{L}\p{N}_%+-]++"
+_AT = r"(?: ?@ ?| (?i:at|arroba|arobase|ät) | ?[\[({<] ?(?i:at|arroba|arobase|ät|@) ?[\])}>] ?)"
+_DOT = r"(?:\.| (?i:dot|punkt|punto|point) | ?[\[({<] ?(?i:dot|punkt|punto|point|\.) ?[\])}>] ?)"
+SPACED = "|".join((
+    r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}(?![\p{L}\p{N}])){2,7}+(?: [0-9][A-Z0-9]{0,2}(?![\p{L}\p{N}]))?+",
+    r"(?<![^\s(\"'])(?=(?:[ ()/.-]{0,4}[0-9]){5})\(?[0-9]++(?:(?:\)? ?[(/-] ?|\) ?|[ .])[0-9]++){1,20}+",
+    rf"(?<![\p{{L}}\p{{N}}_%+.-]){_NAME}(?:{_DOT}{_NAME}){{0,5}}+{_AT}{_NAME}(?:{_DOT}{_NAME}){{1,5}}+(?!{_AT})",
+))
+
 ROUNDS = 3
 # Identifiers of a known kind that a pattern must precede, and how sure it must be.
 LEAST_SEEDS, LEAST_CONFIDENCE = 3, 0.6
@@ -97,24 +109,28 @@ def words_before(text: Column, start: Column) -> Column:
 
 
 def mentions(docs: DataFrame, *kept: str) -> DataFrame:
-    """``kept`` columns, ``known`` spans, ``unknown`` identifiers with the words before, and a key of the text.
+    """``kept`` columns, ``known`` spans, identifiers with the words before, and a key of the text.
 
-    Only texts with an identifier of either sort have a key.
+    ``unknown`` identifiers are single words, ``spaced`` ones have several. Only
+    texts with an identifier of any sort have a key.
     """
     texts = docs.select(*kept, F.coalesce(F.col("text"), F.lit("")).alias("_text"))
     spans = computed(texts, "known", known_spans(F.col("_text")))
     spans = computed(spans, "unknown", matches(F.col("_text"), IDENTIFIER))
+    spans = computed(spans, "spaced", matches(F.col("_text"), SPACED))
     free = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     spans = computed(spans, "unknown", F.filter("unknown", free))
+    spans = computed(spans, "spaced", F.filter("spaced", free))
     with_words = lambda column: F.transform(
         column, lambda s: s.withField("words", words_before(F.col("_text"), s["start"]))
     )
-    any_found = (F.size("known") > 0) | (F.size("unknown") > 0)
+    any_found = (F.size("known") > 0) | (F.size("unknown") > 0) | (F.size("spaced") > 0)
     return spans.select(
         *kept,
         F.when(any_found, F.md5("_text")).alias("text_key"),
         with_words("known").alias("known"),
         with_words("unknown").alias("unknown"),
+        with_words("spaced").alias("spaced"),
     )
 
 
@@ -142,10 +158,17 @@ def sure_patterns(found: DataFrame) -> DataFrame:
 
 
 def discovered_spans(found: DataFrame) -> DataFrame:
-    """``text_key`` and ``more``: spans of unknown formats that sure patterns mark, as ``<kind>_like``."""
-    unknown = found.select("text_key", F.explode("unknown").alias("s")).where("s.words != ''")
+    """``text_key`` and ``more``: spans of unknown formats that sure patterns mark, as ``<kind>_like``.
+
+    Spaced identifiers are marked, but have no say in which patterns are sure:
+    many other things are written as groups of digits. Of spans within each
+    other the longest stays.
+    """
+    unknown = found.select("text_key", F.explode(F.concat("unknown", "spaced")).alias("s")).where("s.words != ''")
     spans = unknown.select("text_key", "s.words", "s.start", "s.end").distinct().join(sure_patterns(found), "words")
     spans = spans.groupBy("text_key", "start", "end").agg(F.min("kind").alias("kind"))
+    before = Window.partitionBy("text_key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("reached", F.max("end").over(before)).where("reached is null or end > reached")
     span = F.struct(F.concat("kind", F.lit("_like")).alias("kind"), "start", "end")
     return spans.groupBy("text_key").agg(F.array_sort(F.collect_list(span)).alias("more"))
 
