@@ -83,14 +83,17 @@ class Forest:
                 self.root = self.root[self.root]
 
 
-def compare_tile(table: pa.Table, least: float) -> pa.Table:
+def compare_tile(table: pa.Table, same: bool, least: float) -> pa.Table:
     """Links within one tile: for each vector how many it has, and one it is reachable by.
 
-    The table holds the two blocks of the tile, or one block to be compared
-    with itself. A link to a vector that stands for copies counts them all.
+    The table holds the two blocks of the tile, or the one block that is to be
+    compared with itself if ``same``. Few vectors of one length don't fill all
+    blocks, so one of two may be missing; then there is nothing to compare. A
+    link to a vector that stands for copies counts them all.
     """
+    if not same and len(table) < 2:
+        return pa.table({name: pa.array([], pa.int64()) for name in ("id", "links", "reached")})
     sides = [member_arrays(members) for members in table["members"]]
-    same = len(sides) == 1
     left, right = Quantised(sides[0]["vector"]), None
     right = left if same else Quantised(sides[1]["vector"])
     ids = np.concatenate([side["id"] for side in sides])
@@ -125,7 +128,12 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     parts, count = blocks(distinct, TILE_ROWS, "id")
     other = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     tile = [F.col("size"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    compared = other.groupBy(*tile).applyInArrow(lambda t: compare_tile(t, least), "id long, links long, reached long")
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, low, high = key
+        return compare_tile(table, low == high, least)
+
+    compared = other.groupBy(*tile).applyInArrow(compare, "id long, links long, reached long")
     compared = written(compared, "compared-tiles")
     groups = connected_components(compared.select(F.col("id").alias("a"), F.col("reached").alias("b")))
     found = (

@@ -37,6 +37,14 @@ def test_near_vectors_equal_all_cosines(vectors):
         assert row.kept == (row.component_id == row.id)
 
 
+def test_links_of_a_rare_length_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr("tablekit.llm.near_vectors.TILE_ROWS", 20)
+    common = np.random.default_rng(2).normal(size=(200, 8)).tolist()
+    rare = [[1.0, i / 1000] for i in range(12)]
+    found = near_vectors(spark.createDataFrame(list(enumerate(rare + common)), "id long, vector array<double>"))
+    assert [(r.n_links, r.component_id) for r in found.where("id < 12").collect()] == [(11, 0)] * 12
+
+
 def test_neighbours_are_found_and_ranked(vectors):
     rows, table = vectors
     found = nearest_neighbours(table, table.where("id % 20 = 0"), nearest=10).toPandas()
