@@ -15,6 +15,10 @@ SEED = 20_231
 MOST_BLOCKS = 4_096
 # Rows of a shard that one task puts in order.
 ROWS_PER_CELL = 200_000
+# Population from which NumPy's hypergeometric generator doesn't work.
+GENERATOR_LIMIT = 10**9
+# Draws from a larger population that are made one by one.
+FEW_DRAWS = 32
 
 
 def communication_matrix(blocks: list[int], shards: list[int], seed: int = SEED) -> np.ndarray:
@@ -34,6 +38,30 @@ def communication_matrix(blocks: list[int], shards: list[int], seed: int = SEED)
     return drawn
 
 
+def hypergeometric(chance: np.random.Generator, good: int, bad: int, rows: int) -> int:
+    """How many of ``rows`` rows, drawn without replacement, are among the ``good`` ones; for any size.
+
+    From a large population each row is first taken on its own with the right
+    chance. That makes a uniform sample of nearly the wanted size; the rows
+    that are too many or too few are a uniform sample again, and much smaller.
+    """
+    if not good or not bad:
+        return rows if good else 0
+    if good + bad < GENERATOR_LIMIT:
+        return int(chance.hypergeometric(good, bad, rows))
+    if rows <= FEW_DRAWS:
+        taken = 0
+        for left in range(good + bad, good + bad - rows, -1):
+            taken += int(chance.integers(left) < good - taken)
+        return taken
+    share = rows / (good + bad)
+    some, others = int(chance.binomial(good, share)), int(chance.binomial(bad, share))
+    missing = rows - some - others
+    if missing < 0:
+        return some - hypergeometric(chance, some, others, -missing)
+    return some + hypergeometric(chance, good - some, bad - others, missing)
+
+
 def _draw(chance: np.random.Generator, left: np.ndarray, rows: int) -> np.ndarray:
     """One multivariate hypergeometric draw, by halves so that counts of any size work."""
     total = int(left.sum())
@@ -41,13 +69,7 @@ def _draw(chance: np.random.Generator, left: np.ndarray, rows: int) -> np.ndarra
         return np.full(len(left), 0) if rows == 0 else left.copy() if rows == total else np.array([rows])
     half = len(left) // 2
     first = int(left[:half].sum())
-    if total < 10**9:
-        taken = int(chance.hypergeometric(first, total - first, rows)) if first and total > first else min(rows, first)
-    else:
-        # Beyond the generator's range the draw is normal to many digits.
-        mean = rows * first / total
-        spread = (mean * (1 - first / total) * (total - rows) / (total - 1)) ** 0.5
-        taken = int(np.clip(round(chance.normal(mean, spread)), max(0, rows - total + first), min(rows, first)))
+    taken = hypergeometric(chance, first, total - first, rows)
     return np.concatenate([_draw(chance, left[:half], taken), _draw(chance, left[half:], rows - taken)])
 
 
