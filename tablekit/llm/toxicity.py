@@ -3,7 +3,8 @@
 Words become symbols: insult, threat, target, negation, speech verb or other. A
 chain of transducers then rewrites the symbols of a clause: an offence that is
 denied, quoted or aimed at someone becomes a symbol of its own. The last
-transducer turns symbols into weights. The chain is composed into one machine.
+transducer turns symbols into weights. The chain is composed into one machine;
+another reads its output backwards, for offences with their target behind them.
 """
 
 from __future__ import annotations
@@ -27,12 +28,28 @@ from tablekit.llm.labelled import id_remainder, labelled_sample
 FOLDS, HELD_OUT = 3, 1
 TOXIC_SCORE = 0.7
 
-# Words of the grammar that hold for any corpus; offences are also learned from labels.
+# Words of the grammar that hold for any corpus; offences are also learned from
+# labels. Words of context are English, French, German and Spanish.
 INSULTS = "idiot moron stupid scum loser pathetic worthless trash disgusting clown bastard filthy vermin".split()
 THREATS = "kill hurt destroy beat strangle murder shoot stab".split()
-TARGETS = "you your yours he him his she her they them their those these people everyone".split()
-NEGATIONS = "not no never neither nor without isn't aren't wasn't don't doesn't didn't cannot can't".split()
-SPEECH = "said says say wrote writes called calls quoted quotes claimed claims reported tells told".split()
+TARGETS = (
+    "you your yours he him his she her they them their those these people everyone "
+    "tu te toi ton ta tes vous votre vos il elle ils elles lui eux leur leurs ces ceux gens "
+    "du dich dir dein deine deinen deiner ihr euch euer eure er ihn ihm sie ihnen diese dieser leute alle "
+    "tú ti usted ustedes vosotros vosotras él ella ellos ellas su sus esos esas estos estas gente todos"
+).split()
+NEGATIONS = (
+    "not no never neither nor without isn't aren't wasn't don't doesn't didn't cannot can't "
+    "ne pas jamais aucun aucune sans ni non n'est n'es n'êtes n'était n'a n'ai n'ont "
+    "nicht kein keine keinen keinem keiner nie niemals ohne weder "
+    "nunca jamás sin tampoco ningún ninguna"
+).split()
+SPEECH = (
+    "said says say wrote writes called calls quoted quotes claimed claims reported tells told "
+    "dit disait disent écrit écrivait appelle appelé cite cité affirme affirmé déclare déclaré raconte "
+    "sagt sagte sagen schreibt schrieb nennt nannte zitiert zitierte behauptet behauptete erzählt erzählte "
+    "dice dijo decía dicen escribe escribió llama llamó cita citó afirma afirmó contó"
+).split()
 
 TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)*|[.!?;:\n]")
 BREAKS = frozenset(".!?;:\n")
@@ -74,19 +91,33 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 # How much of an offence's own weight counts in each setting.
 SETTINGS = {
-    "insult": 1.0, "threat": 0.6, "denied_insult": 0.3, "denied_threat": 0.1, "quoted_insult": 0.5,
+    "insult": 0.8, "threat": 0.6, "denied_insult": 0.3, "denied_threat": 0.1, "quoted_insult": 0.5,
     "quoted_threat": 0.3, "aimed_insult": 1.5, "aimed_threat": 1.5,
 }
 SYMBOLS = frozenset({*SETTINGS, "target", "negation", "speech", "word"})
+AIMED = within_reach("target", 4, {"insult": "aimed_insult", "threat": "aimed_threat"})
 CLAUSE_GRAMMAR = compose(
     compose(
         within_reach("negation", 3, {"insult": "denied_insult", "threat": "denied_threat"}),
         within_reach("speech", 8, {"insult": "quoted_insult", "threat": "quoted_threat"}),
     ),
-    within_reach("target", 4, {"insult": "aimed_insult", "threat": "aimed_threat"}),
+    AIMED,
 )
 
 
+def clause_weight(clause: list[tuple[str, float]]) -> float:
+    """Summed weight of a clause, given as symbols and own weights of its words."""
+    state, read, weight = 0, [], 0.0
+    for symbol, own in clause:
+        state, out = CLAUSE_GRAMMAR.arcs[state, symbol]
+        read.append((out, own))
+    state = 0
+    for symbol, own in reversed(read):
+        state, out = AIMED.arcs[state, symbol]
+        weight += own * SETTINGS.get(out, 0.0)
+    return weight
+
+
 class Lexicon(dict):
     """Symbol and weight of a word, looked up by the word or its longest known beginning."""
 
@@ -125,15 +156,9 @@ class ClauseScorer:
         read = list(map(self.lexicon.__getitem__, tokens))
         if not any(weight for _, weight in read):
             return 0.0, 0.0, 0.0
-        clauses, state, weight = [], 0, 0.0
-        for token, (symbol, own) in zip(tokens, read):
-            if token in BREAKS:
-                clauses.append(weight)
-                state, weight = 0, 0.0
-                continue
-            state, out = CLAUSE_GRAMMAR.arcs[state, symbol]
-            weight += own * SETTINGS.get(out, 0.0)
-        clauses.append(weight)
+        ends = [n for n, token in enumerate(tokens) if token in BREAKS]
+        clauses = [read[first:end] for first, end in zip([0, *(n + 1 for n in ends)], [*ends, len(read)])]
+        clauses = [clause_weight(clause) if any(own for _, own in clause) else 0.0 for clause in clauses]
         total = sum(clauses)
         return float(np.log1p(total)), float(np.log1p(max(clauses))), float(np.log1p(100 * total / len(tokens)))
 
