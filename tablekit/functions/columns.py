@@ -29,9 +29,10 @@ def strip_ws(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space in the Unicode sense.
 
     ``trim`` only removes spaces; this also removes tabs, CR, LF and no-break
-    spaces.
+    spaces. The trailing run is only tried where it begins, so that long runs
+    inside a text cost no more than their length.
     """
-    return F.regexp_replace(_col(c), r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+\z", "")
+    return F.regexp_replace(_col(c), r"(?U)^[\s\p{Z}]+|(?<![\s\p{Z}])[\s\p{Z}]+\z", "")
 
 
 def trimmed_or_null(c: ColumnOrName) -> Column:

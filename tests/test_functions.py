@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -71,6 +72,13 @@ def test_strip_ws_unicode(spark):
     assert got == ["a b", "x", "", None]
 
 
+def test_strip_ws_takes_time_in_proportion_to_the_text(spark):
+    text = "a" + " " * 400_000 + "b"
+    began = time.monotonic()
+    assert one_column(spark, [text + "\u00a0\n", " " * 400_000], strip_ws) == [text, ""]
+    assert time.monotonic() - began < 20
+
+
 def test_iso_week_of_year_end(spark):
     df = spark.createDataFrame([(dt.date(2019, 12, 30),), (dt.date(2023, 1, 1),), (dt.date(2020, 12, 31),)], "d date")
     got = [(r[0], r[1]) for r in df.select(iso_year("d"), iso_week("d")).collect()]
