@@ -115,18 +115,18 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
 def document_pieces(ids: DataFrame, ids_col: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens: ``piece``, ``start``, ``length``, ``ids``.
 
-    ``ids_col`` holds packed ids. Only longer documents are cut, into full
-    pieces and a last one with the rest. The other columns stay.
+    ``ids_col`` holds packed ids. Only longer documents are cut: the first piece
+    takes what is left over, all others are full. The other columns stay.
     """
     tokens = F.length(ids_col) / 4
     last = F.floor((tokens - 1) / capacity).cast("int")
+    first = tokens.cast("long") - last * capacity
     cut = ids.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))))
-    start = F.col("piece").cast("long") * capacity
-    part = F.substring(F.col(ids_col), (start * 4 + 1).cast("int"), F.lit(capacity * 4))
+    start = F.when(F.col("piece") == 0, 0).otherwise(first + (F.col("piece").cast("long") - 1) * capacity)
+    length = F.when(F.col("piece") == 0, first).otherwise(capacity)
+    part = F.substring(F.col(ids_col), (start * 4 + 1).cast("int"), (length * 4).cast("int"))
     return (
-        cut.withColumn("start", start)
-        .withColumn("ids", part)
-        .withColumn("length", (F.length("ids") / 4).cast("long"))
+        cut.withColumns({"start": start, "length": length, "ids": part})
         .drop(*{ids_col} - {"ids"})
     )
 

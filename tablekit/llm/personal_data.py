@@ -48,6 +48,9 @@ ROUNDS = 3
 # Identifiers of a known kind that a pattern must precede, and how sure it must be.
 LEAST_SEEDS, LEAST_CONFIDENCE = 3, 0.6
 
+# Characters before an identifier that are searched for the two words of its pattern.
+CONTEXT_CHARS = 128
+
 FOUND = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
@@ -103,8 +106,9 @@ def known_spans(text: Column) -> Column:
 
 
 def words_before(text: Column, start: Column) -> Column:
-    """The two words before a place, in lower case; empty if there are not two within 48 characters."""
-    before = F.substring(text, F.greatest(start - 47, F.lit(1)).cast("int"), F.least(start, F.lit(48)).cast("int"))
+    """The two words before a place, in lower case; empty if there are not two within ``CONTEXT_CHARS``."""
+    first = F.greatest(start - (CONTEXT_CHARS - 1), F.lit(1)).cast("int")
+    before = F.substring(text, first, F.least(start, F.lit(CONTEXT_CHARS)).cast("int"))
     return F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*[(\"']?$", 1))
 
 
@@ -213,7 +217,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = written(mentions(load(spark, data_dir, "documents"), "doc_id"), "mentions")
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
     known = span_list(F.col("known"))
-    return found.join(discovered_spans(found.where("text_key is not null")), "text_key", "left").select(
+    # Most texts hold no identifier and have no key: they need no join.
+    keyed = found.where("text_key is not null")
+    more = keyed.join(discovered_spans(keyed), "text_key", "left")
+    rest = found.where("text_key is null").withColumn("more", F.lit(None).cast(more.schema["more"].dataType))
+    return more.unionByName(rest).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(known, 256).alias("base_sha256"),
