@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def finite(vector: Column) -> Column:
+    """Whether a vector has components and all of them are finite numbers."""
+    is_finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    return F.coalesce((F.size(vector) > 0) & F.forall(vector, is_finite), F.lit(False))
+
+
 def usable(vector: Column) -> Column:
-    """Whether a vector can be compared: all components finite, and not all of them zero."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    """Whether a vector has a direction: all components finite, and not all of them zero."""
+    return finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def blocks(vectors: DataFrame, rows: int, key: str) -> tuple[DataFrame, int]:
