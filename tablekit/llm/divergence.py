@@ -25,7 +25,7 @@ SHARE = 1_000_000_000
 TOP_TERMS = 200
 
 # Lengths in bytes of the prefixes at each level before complete words.
-PREFIX_BYTES = (3, 6, 12)
+PREFIX_BYTES = (4, 8)
 
 # Kept prefixes are marked in a table of this many bits, whatever their number. Two
 # that share a bit cost time, not results: the last level counts exactly.
@@ -36,7 +36,7 @@ COUNTED_WORDS, REMEMBERED_WORDS = 500_000, 400_000
 
 # A task compares all sources of a language over some words: so many shares at
 # most, and so many sources with all others.
-TILE_SHARES, TILE_SOURCES = 1_000_000, 500
+TILE_SHARES, TILE_SOURCES = 100_000, 500
 
 # Bytes of words stay, with A to Z in lower case; all others part words. Every
 # byte of a character beyond ASCII belongs to a word.
@@ -125,7 +125,12 @@ def prefix_documents(texts: DataFrame, levels: list[tuple[int, bytes]], length:
 
 
 def word_counts(texts: DataFrame, levels: list[tuple[int, bytes]]) -> DataFrame:
-    """Occurrences ``n`` and ``documents`` of each complete word in the running, by ``lang`` and ``source``."""
+    """Occurrences ``n`` and ``documents`` of each complete word in the running, by ``lang`` and ``source``.
+
+    Texts of one source are brought together first, so that a task counts few
+    sources and hands on each word once for many documents. Large sources are
+    split and small ones merged by size.
+    """
     known = texts.sparkSession.sparkContext.broadcast(levels)
     most_counted, most_remembered = COUNTED_WORDS, REMEMBERED_WORDS
 
@@ -152,7 +157,8 @@ def word_counts(texts: DataFrame, levels: list[tuple[int, bytes]]) -> DataFrame:
                 yield from counted()
         yield from counted()
 
-    found = texts.mapInArrow(of_texts, "lang binary, source binary, term binary, n long, documents long")
+    together = texts.hint("rebalance", "lang", "source")
+    found = together.mapInArrow(of_texts, "lang binary, source binary, term binary, n long, documents long")
     return found.groupBy(*(F.col(c).cast("string").alias(c) for c in ("lang", "source", "term"))).agg(
         F.sum("n").alias("n"), F.sum("documents").alias("documents")
     )
