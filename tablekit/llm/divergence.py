@@ -8,8 +8,7 @@ moved or counted. The last level counts complete words.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +23,15 @@ LEAST_DOCUMENTS = 3
 SHARE = 1_000_000_000
 TOP_TERMS = 200
 
-# Lengths in bytes of the prefixes at each level before complete words.
+# Lengths in bytes of the prefixes at each level before complete words, 8 at most.
 PREFIX_BYTES = (4, 8)
 
 # Kept prefixes are marked in a table of this many bits, whatever their number. Two
 # that share a bit cost time, not results: the last level counts exactly.
 MARKS_LOG2 = 26
 
-# Words a task counts or remembers before it hands them on or starts anew.
-COUNTED_WORDS, REMEMBERED_WORDS = 500_000, 400_000
+# Bytes of text whose words a task sorts at once; a longer text is taken alone.
+CHUNK_BYTES = 12_000_000
 
 # A task compares all sources of a language over some words: so many shares at
 # most, and so many sources with all others.
@@ -40,91 +39,134 @@ TILE_SHARES, TILE_SOURCES = 100_000, 500
 
 # Bytes of words stay, with A to Z in lower case; all others part words. Every
 # byte of a character beyond ASCII belongs to a word.
-WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
-
-
-def words(text: bytes | None) -> list[bytes]:
-    """The words of a text in UTF-8, repeats included."""
-    return (text or b"").translate(WORD_BYTES).split()
-
-
-class Remembered(dict):
-    """What ``find`` gives for a word, worked out once."""
-
-    def __init__(self, find: Callable[[bytes], object]):
-        self.find = find
-
-    def __missing__(self, word: bytes) -> object:
-        found = self[word] = self.find(word)
+BLANK = 0x20
+WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else BLANK for b in range(256)).lower()
+
+# Bits of the first bytes of eight, by their number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Other numbers of 64 bits, one for each, whose lowest bits depend on all."""
+    numbers = numbers * MIX
+    numbers ^= numbers >> np.uint64(32)
+    numbers *= MIX
+    return numbers ^ numbers >> np.uint64(29)
+
+
+def numbered(groups: pa.ChunkedArray) -> np.ndarray:
+    """A number of 64 bits for each text of ``groups``."""
+    codes = groups.combine_chunks().dictionary_encode()
+    known = [xxhash.xxh64_intdigest(group) for group in codes.dictionary.to_pylist()]
+    return np.array(known, dtype=np.uint64)[codes.indices.to_numpy()]
+
+
+class Words:
+    """The words of a table of texts in UTF-8: where each starts, its length, and the row it is from."""
+
+    def __init__(self, texts: list[bytes | None]):
+        joined = b" ".join(text or b"" for text in texts).translate(WORD_BYTES)
+        self.bytes = np.frombuffer(joined + bytes(8), dtype=np.uint8)
+        inside = self.bytes[: len(joined)] != BLANK
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        self.start, self.length = edges[::2], edges[1::2] - edges[::2]
+        ends = np.cumsum([len(text or b"") + 1 for text in texts])
+        self.row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.start, ends), prepend=0))
+        self.eights = np.ndarray(len(joined) + 1, dtype="<u8", buffer=self.bytes, strides=(1,))
+
+    def prefixes(self, length: int) -> np.ndarray:
+        """The first ``length`` bytes of each word, at most 8, as a number."""
+        return self.eights[self.start] & FIRST_BYTES[np.minimum(self.length, length)]
+
+    def complete(self) -> np.ndarray:
+        """A number of 64 bits for each complete word."""
+        found, longer, at = mixed(self.prefixes(8)), np.flatnonzero(self.length > 8), 8
+        while len(longer):
+            part = self.eights[self.start[longer] + at] & FIRST_BYTES[np.minimum(self.length[longer] - at, 8)]
+            found[longer] = mixed(found[longer] + part + MIX)
+            at += 8
+            longer = longer[self.length[longer] > at]
         return found
 
+    def keep(self, kept: np.ndarray) -> None:
+        self.start, self.length, self.row = self.start[kept], self.length[kept], self.row[kept]
 
-class Memories(dict):
-    """A memory of words for each language, made by ``start``; all are dropped beyond ``most`` words."""
-
-    def __init__(self, start: Callable[[bytes], Remembered], most: int):
-        self.start, self.most = start, most
+    def texts(self, chosen: np.ndarray) -> pa.Array:
+        """The bytes of the ``chosen`` words."""
+        start, length = self.start[chosen], self.length[chosen]
+        ends = np.cumsum(length)
+        places = np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.bytes[places])]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(chosen), buffers)
 
-    def __missing__(self, lang: bytes) -> Remembered:
-        memory = self[lang] = self.start(lang)
-        return memory
 
-    def shrink(self) -> None:
-        if sum(map(len, self.values())) > self.most:
-            self.clear()
+def occurrences(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct key: the place of its first occurrence, its occurrences, and the rows that it is in.
 
-
-def prefix_key(lang: bytes, prefix: bytes) -> int:
-    """A number for a prefix in a language, from -2**63 to 2**63 - 1."""
-    return xxhash.xxh3_64_intdigest(prefix, xxhash.xxh32_intdigest(lang)) - 2**63
-
-
-def marked(keys: DataFrame) -> bytes:
-    """A table of bits with the places of all ``key`` values set; its size doesn't depend on their number."""
+    ``rows`` rises, so that a stable sort leaves the rows of a key side by side.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, rows = keys[order], rows[order]
+    new_key = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    new_row = new_key | np.append(True, rows[1:] != rows[:-1])[: len(keys)]
+    first = np.flatnonzero(new_key)
+    documents = np.add.reduceat(new_row, first, dtype=np.int64) if len(first) else first
+    return order[first], np.diff(first, append=len(keys)), documents
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Words]]:
+    """Rows of ``lang``, ``source`` and ``text`` with their words, ``CHUNK_BYTES`` at a time."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(b.nbytes for b in waiting) > CHUNK_BYTES:
+            table, waiting = pa.Table.from_batches(waiting), []
+            yield table, Words(table["text"].to_pylist())
+    if waiting:
+        table = pa.Table.from_batches(waiting)
+        yield table, Words(table["text"].to_pylist())
+
+
+def marked(keys: DataFrame) -> np.ndarray:
+    """A table of bits, as bytes, with the places of all ``key`` values set; its size doesn't depend on their number."""
     place = F.col("key").bitwiseAND((1 << MARKS_LOG2) - 1)
     bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     found = keys.groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << MARKS_LOG2 - 6, dtype="<i8")
     table[found["part"].to_numpy()] = found["bits"].to_numpy()
-    return table.tobytes()
+    return table.view(np.uint8)
 
 
-def in_the_running(levels: list[tuple[int, bytes]], lang: bytes, word: bytes) -> bool:
-    """Whether no prefix of ``word`` has been given up at any of the ``levels``."""
+def in_the_running(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which ``keys`` have their bit set."""
+    places = keys & np.uint64(8 * len(marks) - 1)
+    return marks[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def drop_given_up(words: Words, langs: np.ndarray, levels: list[tuple[int, np.ndarray]]) -> None:
+    """Drop the words with a prefix that was given up at one of the ``levels``."""
     for length, marks in levels:
-        place = prefix_key(lang, word[:length]) & (8 * len(marks) - 1)
-        if not marks[place >> 3] >> (place & 7) & 1:
-            return False
-    return True
+        words.keep(in_the_running(mixed(words.prefixes(length) ^ langs[words.row]), marks))
 
 
-def prefix_documents(texts: DataFrame, levels: list[tuple[int, bytes]], length: int) -> DataFrame:
+def prefix_documents(texts: DataFrame, levels: list[tuple[int, np.ndarray]], length: int) -> DataFrame:
     """``key`` of each prefix of ``length`` bytes still in the running, and the number of its ``documents``."""
     known = texts.sparkSession.sparkContext.broadcast(levels)
-    most_counted, most_remembered = COUNTED_WORDS, REMEMBERED_WORDS
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = lambda lang, word: prefix_key(lang, word[:length]) if in_the_running(known.value, lang, word) else None
-        keys, counts = Memories(lambda lang: Remembered(lambda word: key(lang, word)), most_remembered), Counter()
-
-        def counted() -> pa.RecordBatch:
-            counts.pop(None, None)
-            found = [pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(found, ["key", "documents"])
-
-        for batch in batches:
-            for lang, _, text in zip(*(column.to_pylist() for column in batch.columns)):
-                counts.update(set(map(keys[lang].__getitem__, set(words(text)))))
-            keys.shrink()
-            if len(counts) > most_counted:
-                yield counted()
-        yield counted()
+        for table, words in chunks(batches):
+            langs = numbered(table["lang"])
+            drop_given_up(words, langs, known.value)
+            keys = mixed(words.prefixes(length) ^ langs[words.row])
+            first, _, documents = occurrences(keys, words.row)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(documents)], ["key", "documents"])
 
     return texts.mapInArrow(of_texts, "key long, documents long").groupBy("key").agg(F.sum("documents").alias("documents"))
 
 
-def word_counts(texts: DataFrame, levels: list[tuple[int, bytes]]) -> DataFrame:
+def word_counts(texts: DataFrame, levels: list[tuple[int, np.ndarray]]) -> DataFrame:
     """Occurrences ``n`` and ``documents`` of each complete word in the running, by ``lang`` and ``source``.
 
     Texts of one source are brought together first, so that a task counts few
@@ -132,30 +174,16 @@ def word_counts(texts: DataFrame, levels: list[tuple[int, bytes]]) -> DataFrame:
     split and small ones merged by size.
     """
     known = texts.sparkSession.sparkContext.broadcast(levels)
-    most_counted, most_remembered = COUNTED_WORDS, REMEMBERED_WORDS
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        running = Memories(lambda lang: Remembered(lambda word: in_the_running(known.value, lang, word)), most_remembered)
-        groups: dict[tuple[bytes, bytes], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for (lang, source), (n, documents) in groups.items():
-                values = [[lang] * len(n), [source] * len(n), n.keys(), n.values(), map(documents.__getitem__, n)]
-                kinds = [pa.binary()] * 3 + [pa.int64()] * 2
-                columns = [pa.array(list(v), kind) for v, kind in zip(values, kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "documents"])
-            groups.clear()
-
-        for batch in batches:
-            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                found = list(filter(running[lang].__getitem__, words(text)))
-                n, documents = groups[lang, source]
-                n.update(found)
-                documents.update(set(found))
-            running.shrink()
-            if sum(len(n) for n, _ in groups.values()) > most_counted:
-                yield from counted()
-        yield from counted()
+        for table, words in chunks(batches):
+            langs = numbered(table["lang"])
+            drop_given_up(words, langs, known.value)
+            groups = mixed(langs + mixed(numbered(table["source"])))
+            first, n, documents = occurrences(mixed(words.complete() ^ groups[words.row]), words.row)
+            own = table.select(["lang", "source"]).take(pa.array(words.row[first])).combine_chunks()
+            counts = pa.table([*own.columns, words.texts(first), n, documents], ["lang", "source", "term", "n", "documents"])
+            yield from counts.to_batches()
 
     together = texts.hint("rebalance", "lang", "source")
     found = together.mapInArrow(of_texts, "lang binary, source binary, term binary, n long, documents long")
@@ -164,24 +192,19 @@ def word_counts(texts: DataFrame, levels: list[tuple[int, bytes]]) -> DataFrame:
     )
 
 
-def kept_terms(texts: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """The words in at least ``least`` documents of their language, by source.
+def kept_terms(texts: DataFrame, least: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+    """The words in at least ``least`` documents of their language.
 
-    Returns ``lang``, ``source``, ``term``, its occurrences ``n`` there and
-    ``lang_n`` in the language, and whether this is the word's ``first`` source.
+    Returns ``lang``, ``term`` and occurrences ``lang_n``, and how often each
+    ``source`` has them, ``n``, as a second table.
     """
-    levels: list[tuple[int, bytes]] = []
+    levels: list[tuple[int, np.ndarray]] = []
     for length in PREFIX_BYTES:
         kept = prefix_documents(texts, levels, length).where(F.col("documents") >= least)
         levels.append((length, marked(kept)))
-    term = Window.partitionBy("lang", "term")
-    counts = word_counts(texts, levels).select(
-        "lang", "source", "term", "n",
-        F.sum("n").over(term).alias("lang_n"),
-        F.sum("documents").over(term).alias("documents"),
-        (F.min("source").over(term) == F.col("source")).alias("first"),
-    )
-    return counts.where(F.col("documents") >= least).drop("documents")
+    counts = written(word_counts(texts, levels), "word-counts")
+    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
+    return written(terms.where(F.col("documents") >= least).drop("documents"), "terms"), counts.drop("documents")
 
 
 def share(n: str, total: str) -> Column:
@@ -254,12 +277,13 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     plain = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     texts = docs.select(plain("lang"), plain("source"), F.col("text").cast("binary").alias("text"))
     binary = texts.select(F.col("lang").cast("binary").alias("lang"), F.col("source").cast("binary").alias("source"), "text")
-    terms = written(kept_terms(binary, least), "terms")
-    languages = terms.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    terms, counts = kept_terms(binary, least)
+    used = written(counts.join(terms, ["lang", "term"]), "used-terms")
+    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
     groups = written(groups.fillna(0, ["total", "terms", "lang_total"]), "groups")
-    shares = terms.join(groups, ["lang", "source"]).select(
+    shares = used.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", share("n", "total").alias("share"), share("lang_n", "lang_total").alias("usual")
     )
     above = shares.where("share > usual").select(

@@ -56,8 +56,8 @@ def rows():
 @pytest.mark.parametrize("small", [False, True])
 def test_divergence_equals_plain_counting(spark, rows, monkeypatch, small):
     if small:
-        for name in ("TILE_SHARES", "TILE_SOURCES", "COUNTED_WORDS", "REMEMBERED_WORDS"):
-            monkeypatch.setattr(divergence, name, 2 if name == "TILE_SOURCES" else 20)
+        monkeypatch.setattr(divergence, "TILE_SHARES", 20)
+        monkeypatch.setattr(divergence, "TILE_SOURCES", 2)
         monkeypatch.setattr(divergence, "MARKS_LOG2", 7)
     prepare(spark)
     docs = spark.createDataFrame([(*row, "kept", i) for i, row in enumerate(rows)], "lang string, source string, text string, term string, n int")
@@ -65,5 +65,12 @@ def test_divergence_equals_plain_counting(spark, rows, monkeypatch, small):
     assert len(found) == len(set(found)) and set(found) == plain_divergence(rows, 7)
 
 
+def test_words_of_texts_and_their_documents():
+    words = divergence.Words([b"ab AB", None, b"", "été-ab unforgettably".encode(), b"unforgettable"])
+    first, n, documents = divergence.occurrences(words.complete(), words.row)
+    found = dict(zip(words.texts(first).to_pylist(), zip(n.tolist(), documents.tolist())))
+    assert found == {b"ab": (3, 2), "été".encode(): (1, 1), b"unforgettably": (1, 1), b"unforgettable": (1, 1)}
+
+
 def test_divergence_of_an_empty_table(spark):
     assert divergence.source_divergence(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
