@@ -5,7 +5,9 @@ load reads each source file, checks every rule of the target's
 :class:`~tablekit.quality.constraints.TableSpec` against the file and the
 stored tables, and appends the typed rows only when no row breaks a rule.
 Parents load before children, and a child whose parent was rejected is
-skipped. Only the count of violating rows comes back to the driver.
+skipped. Only the count of violating rows comes back to the driver. A
+quarantined load judges row by row instead: it loads every good row and sets
+the others aside with their reasons.
 
 Appends go through Spark's file commit protocol, so a failed job leaves the
 stored table as it was. Concurrent writers to one warehouse are not
@@ -27,26 +29,29 @@ from tablekit.quality.constraints import (
     RETAIL_TABLES,
     TRANSACTIONS,
     TableSpec,
+    broken_rules,
     rule_breaches,
     trim_all,
     typed,
-    violation_flags,
 )
-from tablekit.session import read_table, work_dir
+from tablekit.session import materialize, read_table, work_dir
 from tablekit.sinks.files import path_exists
 
 STATUS_SCHEMA = (
     "table_name STRING, status STRING, rows_read BIGINT, rows_loaded BIGINT, violating_rows BIGINT"
 )
+QUARANTINE_SCHEMA = (
+    "table_name STRING, fields MAP<STRING, STRING>, reasons ARRAY<STRUCT<rule: STRING, column_name: STRING>>"
+)
 
 
 @dataclass
 class LoadResult:
     table_name: str
     status: str
-    rows_read: int | None
+    rows_read: int
     rows_loaded: int
-    violating_rows: int | None
+    violating_rows: int
 
 
 def create_tables(spark: SparkSession, warehouse: str, specs=RETAIL_TABLES) -> None:
@@ -71,43 +76,77 @@ def constrained_load(
     """Load each source into its typed table, whole or not at all, parents first.
 
     ``sources`` maps a target name to its text DataFrame (``None`` when the
-    file is missing, which is reported and makes dependants skip). Returns one
-    status row per target: loaded, rejected, skipped or missing.
+    file is missing, which is reported; tables that refer to it are judged
+    against what is stored). Returns one status row per target: loaded,
+    rejected, skipped (a parent was not accepted) or missing. Skipped tables are
+    judged too, so that ``violating_rows`` shows what else is wrong.
     """
     create_tables(spark, warehouse, specs)
     results: list[LoadResult] = []
-    outcome: dict[str, str] = {}
+    refused: set[str] = set()
     for spec in _parents_first(specs):
         source = sources.get(spec.name)
-        parents = [r.parent for r in spec.references]
         if source is None:
-            outcome[spec.name] = "missing"
-            results.append(LoadResult(spec.name, "missing", None, 0, None))
+            results.append(LoadResult(spec.name, "missing", 0, 0, 0))
             continue
         trimmed = trim_all(source.select(*spec.column_names))
-        if any(outcome.get(p) in ("rejected", "skipped", "missing") for p in parents):
-            outcome[spec.name] = "skipped"
-            results.append(LoadResult(spec.name, "skipped", trimmed.count(), 0, None))
+        judged = broken_rules(trimmed, spec, stored(spark, warehouse, spec), _parents(spark, warehouse, spec, specs))
+        counts = judged.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.size("_broken") > 0).alias("bad")).first()
+        skipped = any(r.parent in refused for r in spec.references)
+        if skipped or counts["bad"]:
+            refused.add(spec.name)
+            status = "skipped" if skipped else "rejected"
+            results.append(LoadResult(spec.name, status, counts["rows"], 0, counts["bad"]))
             continue
-        parent_keys = {p: stored(spark, warehouse, _spec(specs, p)) for p in parents}
-        flagged = violation_flags(trimmed, spec, stored(spark, warehouse, spec), parent_keys)
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if("_violation").alias("bad")
-        ).first()
-        if counts["bad"] == 0 and counts["rows"] > 0:
+        if counts["rows"]:
             typed(trimmed, spec).write.mode("append").parquet(f"{warehouse}/{spec.name}")
-            outcome[spec.name] = "loaded"
-            results.append(LoadResult(spec.name, "loaded", counts["rows"], counts["rows"], 0))
-        elif counts["bad"] == 0:
-            outcome[spec.name] = "loaded"
-            results.append(LoadResult(spec.name, "loaded", 0, 0, 0))
-        else:
-            outcome[spec.name] = "rejected"
-            results.append(LoadResult(spec.name, "rejected", counts["rows"], 0, counts["bad"]))
+        results.append(LoadResult(spec.name, "loaded", counts["rows"], counts["rows"], 0))
     rows = [(r.table_name, r.status, r.rows_read, r.rows_loaded, r.violating_rows) for r in results]
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+def _parents(spark: SparkSession, warehouse: str, spec: TableSpec, specs) -> dict[str, DataFrame]:
+    """The stored rows of the tables that ``spec`` refers to."""
+    return {r.parent: stored(spark, warehouse, _spec(specs, r.parent)) for r in spec.references}
+
+
+def quarantined_load(
+    spark: SparkSession,
+    sources: dict[str, DataFrame | None],
+    warehouse: str,
+    specs=RETAIL_TABLES,
+) -> DataFrame:
+    """Load every good row of each source, parents first, and set the bad rows aside.
+
+    Rows equal in every trimmed field count as one. A row is bad if it breaks
+    any rule, if its key also belongs to a different row of the file or is
+    stored already, or if it refers to a parent row that was not loaded; so one
+    bad parent takes its children along. Rows set aside are appended to
+    ``<warehouse>/quarantine`` with the text of their ``fields`` and all their
+    ``reasons``, and returned. Each file is judged once, and what was found is
+    written before either part is stored, so every distinct row ends in exactly
+    one place. A missing file loads nothing.
+    """
+    create_tables(spark, warehouse, specs)
+    aside = f"{warehouse}/quarantine"
+    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").parquet(aside)
+    for spec in _parents_first(specs):
+        source = sources.get(spec.name)
+        if source is None:
+            continue
+        rows = trim_all(source.select(*spec.column_names)).distinct()
+        judged = materialize(
+            broken_rules(rows, spec, stored(spark, warehouse, spec), _parents(spark, warehouse, spec, specs))
+        )
+        good = F.size("_broken") == 0
+        typed(judged.where(good), spec).write.mode("append").parquet(f"{warehouse}/{spec.name}")
+        fields = F.create_map(*[part for c in spec.column_names for part in (F.lit(c), F.col(c))])
+        judged.where(~good).select(
+            F.lit(spec.name).alias("table_name"), fields.alias("fields"), F.col("_broken").alias("reasons")
+        ).write.mode("append").parquet(aside)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(aside)
+
+
 def _spec(specs, name: str) -> TableSpec:
     return next(s for s in specs if s.name == name)
 
@@ -140,6 +179,13 @@ def constrained_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return constrained_load(spark, _retail_sources(spark, data_dir), warehouse)
 
 
+def quarantined_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the good rows of the three retail files into a fresh warehouse; returns the stored transactions."""
+    warehouse = work_dir(spark, "retail-warehouse")
+    quarantined_load(spark, _retail_sources(spark, data_dir), warehouse)
+    return stored(spark, warehouse, TRANSACTIONS)
+
+
 def _int_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
 
@@ -149,8 +195,8 @@ def _date_sql(c: str) -> str:
             f"THEN CAST(try_strptime({c}, '%Y/%m/%d') AS DATE) END")
 
 
-def _violations_sql(spec: TableSpec, source: str, parents: dict[str, str]) -> str:
-    """SQL counting rows and rule-breaking rows of one load file into empty target tables."""
+def _judged_sql(spec: TableSpec, source: str, parents: dict[str, str], distinct: str = "") -> str:
+    """SQL for the rows of one load file into empty target tables, typed (``t_``) and with ``bad``."""
     trimmed = ", ".join(f"NULLIF(trim({c.name}), '') AS {c.name}" for c in spec.columns)
     typed_cols = ", ".join(
         (_int_sql(c.name) if c.type == "int" else _date_sql(c.name) if c.type == "date" else c.name)
@@ -170,25 +216,31 @@ def _violations_sql(spec: TableSpec, source: str, parents: dict[str, str]) -> st
     for ref in spec.references:
         rules.append(f"(t_{ref.column} IS NOT NULL AND t_{ref.column} NOT IN (SELECT k FROM {parents[ref.parent]}))")
     return f"""
-(WITH tr AS (SELECT {trimmed} FROM {source}),
+(WITH tr AS (SELECT {distinct} {trimmed} FROM {source}),
 ty AS (SELECT *, {typed_cols} FROM tr),
 dup AS (SELECT t_{spec.key} AS k FROM ty WHERE t_{spec.key} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
-SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE {" OR ".join(rules)}) AS bad FROM ty)"""
+SELECT *, COALESCE({" OR ".join(rules)}, FALSE) AS bad FROM ty)"""
+
+
+def _violations_sql(*args) -> str:
+    """SQL counting the rows of a load file and those that break a rule."""
+    return f"(SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE bad) AS bad FROM {_judged_sql(*args)})"
 
 
-def _keys_sql(spec: TableSpec, source: str) -> str:
+def _keys_sql(spec: TableSpec, source: str, counts: str) -> str:
+    """SQL for the stored keys: those of the file, if it was accepted."""
     key_type = next(c for c in spec.columns if c.name == spec.key)
     k = _int_sql(f"NULLIF(trim({spec.key}), '')") if key_type.type == "int" else f"NULLIF(trim({spec.key}), '')"
-    return f"(SELECT {k} AS k FROM {source})"
+    return f"(SELECT {k} AS k FROM {source} WHERE (SELECT bad FROM {counts}) = 0)"
 
 
 # Reference SQL for a first load into empty tables: each file's rows and
 # rule-breaking rows, and the status that follows from them, parents first.
 CONSTRAINED_LOAD_SQL = f"""
-WITH pk AS {_keys_sql(PRODUCTS, 'products')},
-ck AS {_keys_sql(CUSTOMERS, 'accounts')},
-p AS {_violations_sql(PRODUCTS, 'products', {})},
+WITH p AS {_violations_sql(PRODUCTS, 'products', {})},
 c AS {_violations_sql(CUSTOMERS, 'accounts', {})},
+pk AS {_keys_sql(PRODUCTS, 'products', 'p')},
+ck AS {_keys_sql(CUSTOMERS, 'accounts', 'c')},
 t AS {_violations_sql(TRANSACTIONS, 'purchases', {'products': 'pk', 'customers': 'ck'})}
 SELECT 'products' AS table_name, CASE WHEN p.bad = 0 THEN 'loaded' ELSE 'rejected' END AS status,
        p.n AS rows_read, CASE WHEN p.bad = 0 THEN p.n ELSE 0 END AS rows_loaded, p.bad AS violating_rows FROM p
@@ -199,10 +251,19 @@ UNION ALL
 SELECT 'transactions',
        CASE WHEN p.bad > 0 OR c.bad > 0 THEN 'skipped' WHEN t.bad = 0 THEN 'loaded' ELSE 'rejected' END, t.n,
        CASE WHEN p.bad = 0 AND c.bad = 0 AND t.bad = 0 THEN t.n ELSE 0 END,
-       CASE WHEN p.bad > 0 OR c.bad > 0 THEN NULL ELSE t.bad END
+       t.bad
 FROM t, p, c
 """
 
+# Reference SQL for a first load row by row: the good transactions, whose
+# products and customers are good rows themselves.
+QUARANTINED_LOAD_SQL = f"""
+WITH pk AS (SELECT t_product_id AS k FROM {_judged_sql(PRODUCTS, 'products', {}, 'DISTINCT')} WHERE NOT bad),
+ck AS (SELECT t_customer_id AS k FROM {_judged_sql(CUSTOMERS, 'accounts', {}, 'DISTINCT')} WHERE NOT bad)
+SELECT {", ".join(f"t_{c} AS {c}" for c in TRANSACTIONS.column_names)}
+FROM {_judged_sql(TRANSACTIONS, 'purchases', {'products': 'pk', 'customers': 'ck'}, 'DISTINCT')} WHERE NOT bad
+"""
+
 
 def constrained_load_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load twice on the same files; the second run's status shows nothing loads twice."""

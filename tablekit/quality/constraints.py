@@ -173,75 +173,27 @@ def type_violations(trimmed: DataFrame, spec: TableSpec) -> DataFrame:
     ).select(F.lit(spec.name).alias("table_name"), "column_name", "bad_value", "rule", "rows")
 
 
-def violation_flags(
-    trimmed: DataFrame,
-    spec: TableSpec,
-    stored_keys: DataFrame | None = None,
-    parent_keys: dict[str, DataFrame] | None = None,
-) -> DataFrame:
-    """``trimmed`` plus ``_violation``: true when the row breaks any rule of ``spec``.
-
-    Rules: key non-null, unique in the batch and not already stored; required
-    columns present; values convert to their types and fit their lengths;
-    row checks hold (a null result passes, as in SQL); referenced keys exist
-    in the stored parent. Repeated keys and stored keys come from aggregates
-    joined back on the key, so no key is ever gathered into one task.
-    """
-    key = spec.key
-    typed_names = [c.name for c in spec.columns]
-    df = trimmed
-    for c in spec.columns:
-        df = df.withColumn(f"_t_{c.name}", typed_value(c, F.col(c.name)))
-    typed_key = F.col(f"_t_{key}")
-    repeated = (
-        df.where(typed_key.isNotNull()).groupBy(typed_key.alias("_dup_key"))
-        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_dup_key")
-    )
-    df = df.join(bounded_broadcast(repeated), typed_key == F.col("_dup_key"), "left")
-    conditions = [F.col(key).isNull(), F.col("_dup_key").isNotNull()]
-    if stored_keys is not None:
-        stored = stored_keys.select(F.col(key).alias("_stored_key")).distinct()
-        df = df.join(stored, typed_key == F.col("_stored_key"), "left")
-        conditions.append(F.col("_stored_key").isNotNull())
-    for c in spec.columns:
-        if c.required:
-            conditions.append(F.col(c.name).isNull())
-        conditions.append(type_problem(c, F.col(c.name)).isNotNull())
-    for _, expression in spec.checks:
-        conditions.append(~F.coalesce(_on_typed(expression, typed_names), F.lit(True)))
-    for i, ref in enumerate(spec.references):
-        parents = (parent_keys or {}).get(ref.parent)
-        if parents is None:
-            continue
-        alias = f"_parent_{i}"
-        keys = parents.select(F.col(ref.parent_key).alias(alias)).distinct()
-        df = df.join(keys, F.col(f"_t_{ref.column}") == F.col(alias), "left")
-        conditions.append(F.col(f"_t_{ref.column}").isNotNull() & F.col(alias).isNull())
-    violation = conditions[0]
-    for c in conditions[1:]:
-        violation = violation | F.coalesce(c, F.lit(False))
-    keep = trimmed.columns
-    return df.select(*keep, F.coalesce(violation, F.lit(False)).alias("_violation"))
-
-
 def _on_typed(expression: str, names: Sequence[str]) -> Column:
     """A check expression evaluated over the typed values of the row."""
     pattern = r"\b(" + "|".join(re.escape(n) for n in names) + r")\b"
     return F.expr(re.sub(pattern, lambda m: "_t_" + m.group(1), expression))
 
 
-def rule_breaches(
-    trimmed: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame] | None = None
+def broken_rules(
+    trimmed: DataFrame,
+    spec: TableSpec,
+    stored_keys: DataFrame | None = None,
+    parent_keys: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Rows breaking each rule of ``spec``: ``(table_name, rule, column_name, rows)``.
+    """``trimmed`` plus ``_broken``: every rule of ``spec`` that the row breaks, with its column.
 
-    Rules are ``key_null``, ``key_duplicate``, ``required``, ``int``,
-    ``date``, ``length``, ``check`` and ``reference`` (against
-    ``parent_keys`` when given). One row per rule and column that any row
-    breaks; every rule is a flag on the same pass over the file, counted in
-    one aggregate.
+    Rules are ``key_null``, ``key_duplicate`` (in the batch), ``key_stored``
+    (in ``stored_keys``), ``required``, ``int``, ``date``, ``length``,
+    ``check`` (a null result passes, as in SQL) and ``reference`` (to a key in
+    ``parent_keys``, where the parent is given). Repeated and stored keys come
+    from aggregates joined back on the key, so no key is gathered into one task.
     """
-    key = spec.key
+    key, names = spec.key, [c.name for c in spec.columns]
     df = with_columns_once(trimmed, {f"_t_{c.name}": typed_value(c, F.col(c.name)) for c in spec.columns})
     typed_key = F.col(f"_t_{key}")
     repeated = (
@@ -249,17 +201,16 @@ def rule_breaches(
         .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_dup_key")
     )
     df = df.join(bounded_broadcast(repeated), typed_key == F.col("_dup_key"), "left")
-    flags = [
-        ("key_null", key, F.col(key).isNull()),
-        ("key_duplicate", key, F.col("_dup_key").isNotNull()),
-    ]
+    flags = [("key_null", key, F.col(key).isNull()), ("key_duplicate", key, F.col("_dup_key").isNotNull())]
+    if stored_keys is not None:
+        df = df.join(stored_keys.select(F.col(key).alias("_stored_key")).distinct(), typed_key == F.col("_stored_key"), "left")
+        flags.append(("key_stored", key, F.col("_stored_key").isNotNull()))
     for c in spec.columns:
         if c.required:
             flags.append(("required", c.name, F.col(c.name).isNull()))
-        problem = type_problem(c, F.col(c.name))
         if c.type in ("int", "date") or c.max_length is not None:
-            flags.append((c.type if c.type in ("int", "date") else "length", c.name, problem.isNotNull()))
-    names = [c.name for c in spec.columns]
+            rule = c.type if c.type in ("int", "date") else "length"
+            flags.append((rule, c.name, type_problem(c, F.col(c.name)).isNotNull()))
     for check_name, expression in spec.checks:
         flags.append(("check", check_name, ~F.coalesce(_on_typed(expression, names), F.lit(True))))
     for i, ref in enumerate(spec.references):
@@ -271,10 +222,20 @@ def rule_breaches(
         df = df.join(keys, F.col(f"_t_{ref.column}") == F.col(alias), "left")
         flags.append(("reference", ref.column, F.col(f"_t_{ref.column}").isNotNull() & F.col(alias).isNull()))
     broken = F.array(*[
-        F.when(F.coalesce(flag, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
-        for rule, col, flag in flags
+        F.when(flag, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for rule, col, flag in flags
     ])
-    exploded = df.select(F.explode(F.filter(broken, lambda b: b.isNotNull())).alias("b"))
+    return df.select(*trimmed.columns, F.filter(broken, lambda b: b.isNotNull()).alias("_broken"))
+
+
+def rule_breaches(
+    trimmed: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Rows breaking each rule of ``spec``: ``(table_name, rule, column_name, rows)``.
+
+    One row per rule and column that any row breaks, counted in one pass over
+    the file. :func:`broken_rules` names the rules.
+    """
+    exploded = broken_rules(trimmed, spec, parent_keys=parent_keys).select(F.explode("_broken").alias("b"))
     return exploded.groupBy("b.rule", "b.column_name").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(spec.name).alias("table_name"), "rule", "column_name", "rows"
     )

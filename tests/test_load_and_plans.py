@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.plans import rides, trips
-from tablekit.plans.retail_load import cascade_delete, constrained_load, stored
+from tablekit.plans.retail_load import cascade_delete, constrained_load, quarantined_load, stored
 from tablekit.quality.constraints import CUSTOMERS, PRODUCTS, TRANSACTIONS
 
 
@@ -64,11 +64,44 @@ def test_rejected_parent_skips_children_and_missing_file_is_reported(spark, clea
     files = dict(clean_files)
     files["customers"] = frame(spark, CUSTOMERS, [("1", "ann", "lee", "1 Main", None, "Town", "TX", "123456789012", "2020/01/31")])
     out = statuses(constrained_load(spark, files, warehouse))
-    assert out["customers"][0] == "rejected" and out["transactions"][0] == "skipped"
+    assert out["customers"] == ("rejected", 1, 0, 1)
+    assert out["transactions"] == ("skipped", 1, 0, 1)
     files = dict(clean_files)
     files["products"] = None
-    out = statuses(constrained_load(spark, files, tempfile.mkdtemp(prefix="tk-wh-")))
-    assert out["products"][0] == "missing" and out["transactions"][0] == "skipped"
+    warehouse = tempfile.mkdtemp(prefix="tk-wh-")
+    out = statuses(constrained_load(spark, files, warehouse))
+    assert out["products"] == ("missing", 0, 0, 0) and out["transactions"] == ("rejected", 1, 0, 1)
+    # What is stored already counts as a parent when the parent's file is missing.
+    constrained_load(spark, {"products": clean_files["products"]}, warehouse)
+    files["customers"] = None
+    out = statuses(constrained_load(spark, files, warehouse))
+    assert out["customers"][0] == "missing" and out["transactions"] == ("loaded", 1, 1, 0)
+
+
+def test_good_rows_load_and_bad_rows_keep_every_reason(spark, clean_files):
+    # Made-up rows: customer 2 is held by two different rows, written differently; customer 3 has no city.
+    customer = ("ann", "lee", "1 Main St", None, "Town", "TX", "12345", "2020/01/31")
+    customers = clean_files["customers"].unionByName(frame(spark, CUSTOMERS, [
+        ("2", *customer), ("02", *customer), ("3", *customer[:4], " ", *customer[5:]), (" 4 ", *customer), ("4", *customer)]))
+    sale = ("2021/05/01", "1", "7", "lamp")
+    purchases = clean_files["transactions"].unionByName(frame(spark, TRANSACTIONS, [
+        ("T-2", *sale, "1", "2"), ("T-3", *sale, "0", "3"), ("T-4", *sale, "1", "04"), ("T-4", *sale, "1", "04 "),
+        ("T-5", *sale, "1", "1"), ("T-5", *sale, "2", "1"), (None, "2021/02/30", "1", "7", "lamp", "1", "1")]))
+    warehouse = tempfile.mkdtemp(prefix="tk-wh-")
+    aside = quarantined_load(spark, {"products": clean_files["products"], "customers": customers, "transactions": purchases}, warehouse)
+    assert {r.customer_id for r in stored(spark, warehouse, CUSTOMERS).collect()} == {1, 4}
+    assert {r.transaction_id for r in stored(spark, warehouse, TRANSACTIONS).collect()} == {"T-1", "T-4"}
+    reasons = sorted((r.table_name, r.fields.get("transaction_id") or r.fields.get("customer_id") or "",
+                      sorted(tuple(x) for x in r.reasons)) for r in aside.collect())
+    duplicate = ("key_duplicate", "transaction_id")
+    assert reasons == [
+        ("customers", "02", [("key_duplicate", "customer_id")]), ("customers", "2", [("key_duplicate", "customer_id")]),
+        ("customers", "3", [("required", "city")]),
+        ("transactions", "", [("date", "transaction_date"), ("key_null", "transaction_id"), ("required", "transaction_id")]),
+        ("transactions", "T-2", [("reference", "account_id")]),
+        ("transactions", "T-3", [("check", "quantity_positive"), ("reference", "account_id")]),
+        ("transactions", "T-5", [duplicate]), ("transactions", "T-5", [duplicate]),
+    ]
 
 
 def test_cascade_delete_counts(spark):
