@@ -8,22 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.joins import bounded_broadcast
+from tablekit.operators.running import running_total
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_name: str) -> DataFrame:
     """Gap-free rank of every row by descending ``value``; nulls rank after every value.
 
-    A window without a partition key would pull the whole table into one task.
-    Instead the distinct values are ranked (one row per value, so the single
-    window partition holds only as many rows as there are values) and joined
-    back on the value with null-safe equality, broadcast when the number of
-    values is within the checked bound.
+    The distinct values are numbered by ranges, so that a column with as many
+    values as rows doesn't land in one task, and joined back on the value with
+    null-safe equality, broadcast when the number of values is within the
+    checked bound.
     """
-    values = df.select(value).distinct()
-    ranks = values.select(
-        F.col(value).alias("_rank_value"),
-        F.dense_rank().over(Window.orderBy(F.col(value).desc_nulls_last())).cast("int").alias(rank_name),
-    )
+    values = df.select(F.col(value).alias("_rank_value")).distinct()
+    ranks = running_total(values, [F.col("_rank_value").desc_nulls_last()], F.lit(1), rank_name)
+    ranks = ranks.withColumn(rank_name, F.col(rank_name).cast("int"))
     ranks = bounded_broadcast(ranks)
     joined = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "left")
     return joined.drop("_rank_value")
