@@ -19,10 +19,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators import bounded_broadcast
+from tablekit.operators import bounded_broadcast, running_total
 from tablekit.session import materialize, read_table
 
 # SMART attributes used as features (raw values): 4 start/stop count,
@@ -31,6 +31,16 @@ from tablekit.session import materialize, read_table
 # 197 pending sectors, 198 offline uncorrectable, 199 CRC errors.
 FEATURE_ATTRIBUTES = (4, 5, 9, 12, 187, 188, 193, 194, 197, 198, 199)
 
+# Error counts that rise before many failures, and the days over which a rise is measured.
+WEAR_ATTRIBUTES = (5, 187, 197, 198)
+RISE_DAYS = (3, 10)
+
+FOLDS = 3
+METRICS_SCHEMA = (
+    "horizon_days int, drive_days bigint, failing_days bigint, alarms bigint, hits bigint, "
+    "precision double, recall double, auc double"
+)
+
 
 def drive_days(drives: DataFrame, attributes=FEATURE_ATTRIBUTES) -> DataFrame:
     """One row per (serial, date): model, failure flag and the largest value of each feature.
@@ -78,11 +88,14 @@ def fit_failure_model(labeled: DataFrame, names: list[str], horizon_days: int) -
     """A logistic regression of ``label`` on the feature columns ``names``.
 
     The last days of the data are left out unless a failure followed: whether
-    those drives fail within the horizon is not known yet. Positive days are
-    rare, so each class is weighted by the other's share.
+    those drives fail within the horizon is not known yet.
     """
     known = F.date_sub(labeled.select(F.max("date")).scalar(), horizon_days - 1)
-    train = labeled.where((F.col("label") == 1.0) | (F.col("date") <= known))
+    return fit_weighted(labeled.where((F.col("label") == 1.0) | (F.col("date") <= known)), names)
+
+
+def fit_weighted(train: DataFrame, names: list[str]) -> PipelineModel:
+    """A logistic regression of ``label`` in which both classes weigh the same."""
     positives = train.agg(F.avg("label")).first()[0] or 0.0
     weight = F.when(F.col("label") == 1.0, F.lit(1.0 - positives)).otherwise(F.lit(max(positives, 1e-6)))
     return Pipeline(stages=[
@@ -122,6 +135,91 @@ def drive_failure_risk(drives: DataFrame, horizon_days: int = 7) -> DataFrame:
     )
 
 
+def with_rises(days: DataFrame, attributes=WEAR_ATTRIBUTES, spans=RISE_DAYS) -> DataFrame:
+    """Add how much each error count rose, on a log scale, since the days before each span.
+
+    Only the drive's own earlier days are looked at; without any the rise is
+    null. A drive has one row per date, so its sequence is bounded by the calendar.
+    """
+    day = F.datediff("date", F.lit("1970-01-01"))
+    out = days.withColumn("_day", day)
+    level = lambda c: F.log1p(F.greatest(F.col(c), F.lit(0)))
+    for span in spans:
+        before = Window.partitionBy("serial_number").orderBy("_day").rangeBetween(-2 * span, -span)
+        for a in attributes:
+            c = f"smart_{a}_raw"
+            if c in days.columns:
+                out = out.withColumn(f"smart_{a}_rise_{span}", level(c) - F.avg(level(c)).over(before))
+    return out.drop("_day")
+
+
+def area_under_curve(scored: DataFrame, score: str, failing: str) -> float | None:
+    """The chance that a ``failing`` row scores above another one, ties counting half; exact.
+
+    Rows are counted per distinct score, and the counts summed up by ranges of
+    scores. Null if one of the two kinds has no rows.
+    """
+    counts = scored.groupBy(score).agg(F.count_if(failing).alias("up"), F.count_if(~F.col(failing)).alias("down"))
+    ranked = running_total(counts, [F.col(score)], F.col("down"), "below")
+    wins = F.sum(F.col("up") * (F.col("below") - F.col("down") / 2))
+    return ranked.select(wins / F.nullif(F.sum("up") * F.sum("down"), F.lit(0))).first()[0]
+
+
+def drive_failure_metrics(drives: DataFrame, horizons: tuple[int, ...] = (7, 30), folds: int = FOLDS) -> DataFrame:
+    """How well failures are predicted on drives that the model has not seen, per horizon.
+
+    A drive day counts if the data reach as far as the horizon and the drive had
+    not failed by then; it is failing if the drive fails within the horizon. Every
+    drive belongs to one fold and is scored by a model of the other folds. The
+    alarm limit, too, comes from them: it raises as many alarms there as there
+    were failing days. Returns ``horizon_days``, ``drive_days``, ``failing_days``,
+    ``alarms``, ``hits``, ``precision``, ``recall`` and ``auc``; ratios without a
+    denominator are null.
+    """
+    spark = drives.sparkSession
+    days, names = with_features(with_rises(drive_days(drives)))
+    failed = days.where("failure = 1").groupBy("serial_number").agg(F.min("date").alias("failure_date"))
+    days = materialize(days.join(failed, "serial_number", "left").withColumn("fold", F.pmod(F.xxhash64("serial_number"), F.lit(folds))))
+    last = days.select(F.max("date")).first()[0]
+    results = []
+    for horizon in horizons:
+        known = days.where((F.date_add("date", horizon) <= F.lit(last)) & F.expr("failure_date is null or failure_date > date"))
+        ahead = F.coalesce(F.datediff("failure_date", "date") <= horizon, F.lit(False))
+        known = known.withColumn("failing", ahead).withColumn("label", ahead.cast("double"))
+        scored = None
+        for fold in range(folds):
+            train, held_out = known.where(F.col("fold") != fold), known.where(F.col("fold") == fold)
+            part = _scored_by_others(train, held_out, names)
+            scored = part if scored is None else scored.union(part)
+        scored = materialize(scored)
+        counts = scored.agg(
+            F.count("*").alias("days"), F.count_if("failing").alias("failing"), F.count_if("alarm").alias("alarms"),
+            F.count_if(F.col("alarm") & F.col("failing")).alias("hits"),
+        ).first()
+        ratio = lambda part, whole: part / whole if whole else None
+        results.append((horizon, *counts, ratio(counts.hits, counts.alarms), ratio(counts.hits, counts.failing),
+                        area_under_curve(scored, "score", "failing")))
+    return spark.createDataFrame(results, METRICS_SCHEMA)
+
+
+def _scored_by_others(train: DataFrame, held_out: DataFrame, names: list[str]) -> DataFrame:
+    """``failing``, ``score`` and ``alarm`` of the held-out days, by a model and a limit of ``train``.
+
+    Without failing days to learn from, all scores are 0 and no alarm is raised.
+    """
+    share = train.agg(F.avg("label")).first()[0] or 0.0
+    if not 0 < share < 1:
+        return held_out.select("failing", F.lit(0.0).alias("score"), F.lit(False).alias("alarm"))
+    model, score = fit_weighted(train, names), vector_to_array("probability")[1].alias("score")
+    limit = model.transform(train).select(F.percentile_approx(score, 1 - share, 10_000)).first()[0]
+    return model.transform(held_out).select("failing", score).withColumn("alarm", F.col("score") > limit)
+
+
+def drive_failure_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``drive_wear`` and measure predictions of failures 7 and 30 days ahead."""
+    return drive_failure_metrics(read_table(spark, data_dir, "drive_wear"))
+
+
 def drive_failure_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``drive_stats``, train the failure classifier and score the held-out drives."""
     return drive_failure_classifier(read_table(spark, data_dir, "drive_stats"))

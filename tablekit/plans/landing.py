@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import parse_timestamp, strict_int, strict_long, strip_ws
 from tablekit.operators import bounded_broadcast
-from tablekit.session import read_table
+from tablekit.plans.trips import TRIP_COLUMNS
+from tablekit.session import materialize, read_table
+from tablekit.sinks.download import download_files
 from tablekit.sources.binary import (
     gzip_lines,
     unzip_members,
@@ -29,11 +31,6 @@ from tablekit.sources.json_docs import (
     scan_json,
 )
 
-TRIP_CSV_COLUMNS = [
-    "trip_id", "start_time", "end_time", "bikeid", "tripduration", "from_station_id",
-    "from_station_name", "to_station_id", "to_station_name", "usertype", "gender", "birthyear",
-]
-
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
@@ -119,6 +116,20 @@ def manifest_text_head(files: DataFrame, n: int = 21) -> DataFrame:
     )
 
 
+def download_manifests(files: DataFrame, base_url: str, folder: str) -> DataFrame:
+    """Download every file that the manifests name, from ``base_url``, into ``folder``.
+
+    Returns one row per manifest entry: ``manifest``, ``entry_no`` from 1,
+    ``target``, and the stored file's ``size`` and ``sha256``, or the ``error``
+    that kept it from being stored. A file named by several entries is fetched
+    once. Files are stored as they are, under their targets.
+    """
+    entries = materialize(_manifest_entries(files))
+    urls = entries.select(F.concat(F.lit(base_url), F.col("target")).alias("url"), F.col("target").alias("path"))
+    report = download_files(urls, folder).select(F.col("path").alias("target"), "size", "sha256", "error")
+    return entries.join(report, "target", "left").select("manifest", "entry_no", "target", "size", "sha256", "error")
+
+
 # --- archives --------------------------------------------------------------------
 
 def zip_members(files: DataFrame) -> DataFrame:
@@ -148,7 +159,7 @@ def typed_trip_rows(records: DataFrame) -> DataFrame:
 def scan_zipped_csv(files: DataFrame) -> DataFrame:
     """Typed trip rows read straight out of the CSV members of ``.zip`` files."""
     zips = _path_filter(files, F.col("path").endswith(".zip"))
-    return typed_trip_rows(zipped_csv_records(zips, TRIP_CSV_COLUMNS))
+    return typed_trip_rows(zipped_csv_records(zips, TRIP_COLUMNS))
 
 
 def zipped_csv_problems(files: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import strict_decimal
 from tablekit.operators import bounded_broadcast, rows_at_group_max
-from tablekit.session import read_table
+from tablekit.session import materialize, read_table
+from tablekit.sinks.download import download_files
+from tablekit.sources.csv_files import stored_csv_records
 from tablekit.sources.html import extract_html_table
 
 READING_COLUMNS = [
@@ -107,6 +109,28 @@ def pages_without_match(listings: DataFrame, modified: str = LISTED_MODIFIED, si
     return listings.select("page_url").join(matched, "page_url", "left_anti")
 
 
+def ingest_listed_readings(listings: DataFrame, folder: str, mirror: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The readings in every CSV file that the pages list, and a report of all downloads.
+
+    A file's address is its page's followed by its name; ``mirror`` replaces the
+    pages' addresses. Names repeated on a page count once, and a file listed on
+    several pages is read for each but fetched once per address. Files are
+    downloaded into ``folder`` and their columns bound by their own headers.
+    Returns ``page_url``, ``file_name`` and the reading's columns as text, and the
+    report of :func:`tablekit.sinks.download.download_files`, where files that
+    can't be fetched have an error.
+    """
+    names = extract_html_table(listings).select("page_url", F.col("cells")["Name"].alias("file_name")).where("file_name != ''")
+    address = F.lit(mirror) if mirror is not None else F.col("page_url")
+    listed = names.distinct().withColumn("url", F.concat(address, "file_name"))
+    listed = materialize(listed.withColumn("path", F.sha2("url", 256)))
+    report = download_files(listed, folder)
+    columns = [c for c in READING_COLUMNS if c != "file_name"]
+    records = stored_csv_records(report.where("error is null"), folder, columns)
+    rows = records.join(bounded_broadcast(listed), "path").select("page_url", "file_name", *columns)
+    return rows, report
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def hottest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import urllib.request
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -190,6 +190,18 @@ def unzip_members(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_members, MEMBERS_SCHEMA)
 
 
+def bound_records(text: Iterable[str], columns: list[str]) -> Iterator[list[str | None]]:
+    """The records of CSV text as the values of ``columns``, found by the names in its header.
+
+    Empty fields and columns that the header lacks are null. Blank lines are no records.
+    """
+    reader = csv.reader(text)
+    position = {h.strip(): i for i, h in enumerate(next(reader, []))}
+    places = [position.get(c) for c in columns]
+    for record in filter(None, reader):
+        yield [(record[i] or None) if i is not None and i < len(record) else None for i in places]
+
+
 def _csv_records(
     batches: Iterator[pd.DataFrame], columns: list[str]
 ) -> Iterator[pd.DataFrame]:
@@ -209,18 +221,9 @@ def _csv_records(
                     try:
                         with zf.open(info) as raw:
                             text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
-                            reader = csv.reader(text)
-                            header = next(reader, None)
-                            if header is None:
-                                continue
-                            position = {h.strip(): i for i, h in enumerate(header)}
-                            for record in filter(None, reader):
-                                out["archive"].append(path)
-                                out["member"].append(name)
-                                for c in columns:
-                                    i = position.get(c)
-                                    value = record[i] if i is not None and i < len(record) else None
-                                    out[c].append(value if value != "" else None)
+                            for record in bound_records(text, columns):
+                                for column, value in zip(names, (path, name, *record)):
+                                    out[column].append(value)
                                 if len(out["archive"]) >= BATCH_ROWS:
                                     yield _flush(out)
                     except MEMBER_ERRORS:

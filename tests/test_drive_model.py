@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tablekit.plans.drive_model import (
-    drive_days, drive_failure_classifier, drive_failure_risk, split_by_drive, with_labels,
+    area_under_curve, drive_days, drive_failure_classifier, drive_failure_metrics, drive_failure_risk, split_by_drive, with_labels,
 )
 
 
@@ -66,3 +66,23 @@ def test_days_with_unknown_outcome_do_not_train(spark):
     failing = F.substring("serial_number", 2, 4).cast("int") % 5 == 0
     least, most = risk.agg(F.min(F.when(failing, F.col("failure_probability"))), F.max(F.when(~failing, F.col("failure_probability")))).first()
     assert least > 0.5 > most
+
+
+def test_metrics_count_the_days_with_a_known_outcome(spark):
+    # 300 drives over 20 days; every fifth fails on the last day and shows it a week before.
+    found = {r.horizon_days: r for r in drive_failure_metrics(telemetry(spark), (3, 30)).collect()}
+    near = found[3]
+    assert (near.drive_days, near.failing_days) == (300 * 17, 60)
+    assert near.auc > 0.9 and near.hits <= min(near.alarms, near.failing_days)
+    assert near.precision == near.hits / near.alarms and near.recall == near.hits / near.failing_days
+    assert tuple(found[30])[1:] == (0, 0, 0, 0, None, None, None)
+
+
+def test_area_under_curve_equals_all_comparisons(spark):
+    rng = random.Random(8)
+    rows = [(rng.randint(0, 9) / 10, rng.random() < 0.3) for _ in range(200)]
+    ups, downs = [s for s, f in rows if f], [s for s, f in rows if not f]
+    wins = sum((u > d) + (u == d) / 2 for u in ups for d in downs)
+    table = spark.createDataFrame(rows, "score double, failing boolean")
+    assert abs(area_under_curve(table, "score", "failing") - wins / len(ups) / len(downs)) < 1e-12
+    assert area_under_curve(table.where("failing"), "score", "failing") is None
