@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.frames import load, written
+from tablekit.llm.words import BLANK, Words, mixed
 
 LEAST_DOCUMENTS = 3
 # Shares are whole billionths, rounded down, plus one.
@@ -39,21 +40,8 @@ TILE_SHARES, TILE_SOURCES = 100_000, 500
 
 # Bytes of words stay, with A to Z in lower case; all others part words. Every
 # byte of a character beyond ASCII belongs to a word.
-BLANK = 0x20
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else BLANK for b in range(256)).lower()
 
-# Bits of the first bytes of eight, by their number.
-FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(numbers: np.ndarray) -> np.ndarray:
-    """Other numbers of 64 bits, one for each, whose lowest bits depend on all."""
-    numbers = numbers * MIX
-    numbers ^= numbers >> np.uint64(32)
-    numbers *= MIX
-    return numbers ^ numbers >> np.uint64(29)
-
 
 def numbered(groups: pa.ChunkedArray) -> np.ndarray:
     """A number of 64 bits for each text of ``groups``."""
@@ -62,46 +50,6 @@ def numbered(groups: pa.ChunkedArray) -> np.ndarray:
     return np.array(known, dtype=np.uint64)[codes.indices.to_numpy()]
 
 
-class Words:
-    """The words of a table of texts in UTF-8: where each starts, its length, and the row it is from."""
-
-    def __init__(self, texts: list[bytes | None]):
-        joined = b" ".join(text or b"" for text in texts).translate(WORD_BYTES)
-        self.bytes = np.frombuffer(joined + bytes(8), dtype=np.uint8)
-        inside = self.bytes[: len(joined)] != BLANK
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        self.start, self.length = edges[::2], edges[1::2] - edges[::2]
-        ends = np.cumsum([len(text or b"") + 1 for text in texts])
-        self.row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.start, ends), prepend=0))
-        self.eights = np.ndarray(len(joined) + 1, dtype="<u8", buffer=self.bytes, strides=(1,))
-
-    def prefixes(self, length: int) -> np.ndarray:
-        """The first ``length`` bytes of each word, at most 8, as a number."""
-        return self.eights[self.start] & FIRST_BYTES[np.minimum(self.length, length)]
-
-    def complete(self) -> np.ndarray:
-        """A number of 64 bits for each complete word."""
-        found, longer, at = mixed(self.prefixes(8)), np.flatnonzero(self.length > 8), 8
-        while len(longer):
-            part = self.eights[self.start[longer] + at] & FIRST_BYTES[np.minimum(self.length[longer] - at, 8)]
-            found[longer] = mixed(found[longer] + part + MIX)
-            at += 8
-            longer = longer[self.length[longer] > at]
-        return found
-
-    def keep(self, kept: np.ndarray) -> None:
-        self.start, self.length, self.row = self.start[kept], self.length[kept], self.row[kept]
-
-    def texts(self, chosen: np.ndarray) -> pa.Array:
-        """The bytes of the ``chosen`` words."""
-        start, length = self.start[chosen], self.length[chosen]
-        ends = np.cumsum(length)
-        places = np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
-        offsets = np.concatenate([[0], ends]).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.bytes[places])]
-        return pa.BinaryArray.from_buffers(pa.binary(), len(chosen), buffers)
-
-
 def occurrences(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct key: the place of its first occurrence, its occurrences, and the rows that it is in.
 
@@ -123,10 +71,10 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Words]
         waiting.append(batch)
         if sum(b.nbytes for b in waiting) > CHUNK_BYTES:
             table, waiting = pa.Table.from_batches(waiting), []
-            yield table, Words(table["text"].to_pylist())
+            yield table, Words(table["text"].to_pylist(), WORD_BYTES)
     if waiting:
         table = pa.Table.from_batches(waiting)
-        yield table, Words(table["text"].to_pylist())
+        yield table, Words(table["text"].to_pylist(), WORD_BYTES)
 
 
 def marked(keys: DataFrame) -> np.ndarray:

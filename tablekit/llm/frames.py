@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.session import configure, read_table, work_dir
+from tablekit.sinks.files import remove_own
 
 # Rows handed to Python at once. Texts may be long, so a batch stays small.
 ROWS_PER_BATCH = 500
 
+# Shuffle files are removed with the step that needed them: steps are written,
+# and read from there.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders of the tables that this process wrote.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings for operators that hand texts or vectors to Python."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set(FREE_SHUFFLES, "true")
     return spark
 
 
@@ -30,7 +41,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables made by :func:`written` that nothing will read any more."""
+    for table in tables:
+        remove_own(table.sparkSession, _FOLDERS.pop(table))
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

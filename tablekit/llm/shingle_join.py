@@ -21,12 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.components import connected_components
-from tablekit.llm.frames import computed, load, written
+from tablekit.llm.frames import computed, discard, load, written
+from tablekit.llm.words import BLANK, MIX, Words, mixed
 from tablekit.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -38,58 +38,51 @@ LEADER_PERCENT = 2 * LEAST_PERCENT - 100
 
 # Counters that tell frequent shingles from rare ones, at any amount of text.
 COUNTERS_LOG2 = 19
-REMEMBERED_WORDS = 400_000
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# White space parts words; A to Z count as lower case.
+WORD_BYTES = bytes(BLANK if b in b" \t\n\v\f\r" else b for b in range(256)).lower()
 
-class WordHashes(dict):
-    """The 64-bit hash of a word."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-HASHES = WordHashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
-    """The distinct shingles of a text as sorted 64-bit hashes.
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct shingles of each text as sorted 64-bit hashes.
 
     Words are what stands between blanks and the control characters 9 to 13, in
     lower case for A to Z. A text with fewer words is one shingle; without words
     it has none.
     """
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
-    if not len(words):
-        return hashes
-    length = min(SHINGLE_WORDS, len(words))
-    mixed = np.full(len(words) - length + 1, length, dtype=np.uint64)
-    for first in range(length):
-        mixed = mixed * MIX + hashes[first : len(words) - length + 1 + first]
-    mixed ^= mixed >> np.uint64(32)
-    found = np.sort(mixed * MIX)
-    return found[np.append(True, found[1:] != found[:-1])]
+    words = Words(texts.to_pylist(), WORD_BYTES)
+    ends = np.searchsorted(words.row, np.arange(len(texts)), side="right")
+    counts = np.diff(ends, prepend=0)
+    hashes = np.append(words.complete(), np.zeros(SHINGLE_WORDS, np.uint64))
+    length = np.minimum(counts, SHINGLE_WORDS)[words.row]
+    found = length.astype(np.uint64)
+    for place in range(SHINGLE_WORDS):
+        inside = place < length
+        found = np.where(inside, found * MIX + hashes[place : len(found) + place], found)
+    found = mixed(found)
+    sets = []
+    for end, count in zip(ends.tolist(), counts.tolist()):
+        own = np.sort(found[end - count : end - max(0, min(count, SHINGLE_WORDS) - 1)])
+        sets.append(own[np.append(True, own[1:] != own[:-1])] if count else own)
+    return sets
 
 
 def counter_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """Documents per shingle over all of ``docs``, in a fixed number of shared counters.
+def shingle_frequencies(docs: DataFrame) -> np.ndarray:
+    """How frequent shingles are over all of ``docs``, in a fixed number of shared counters.
 
-    The counts only order shingles, so sharing a counter costs time, not
-    results. Each task sends one array; a few tasks add them up.
+    Frequencies only order shingles, so sharing a counter costs time, not
+    results, and a byte for each, an eighth of an octave a step, is enough. Each
+    task sends one array; a few tasks add them up.
     """
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTERS_LOG2, dtype="<u4")
         for batch in batches:
-            found = [np.empty(0, np.uint64), *map(shingles, batch.column(0).to_pylist())]
+            found = [np.empty(0, np.uint64), *shingle_sets(batch.column(0))]
             total += np.bincount(counter_of(np.concatenate(found)), minlength=len(total)).astype("<u4")
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
@@ -100,9 +93,9 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
                 total += np.frombuffer(part.as_buffer(), "<u4")
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
-    counts = docs.select("text").mapInArrow(of_texts, "counts binary").repartition(8)
+    counts = docs.select(F.col("text").cast("binary")).mapInArrow(of_texts, "counts binary").repartition(8)
     rows = counts.mapInArrow(of_counts, "counts binary").collect()
-    return sum(np.frombuffer(row.counts, "<i8") for row in rows)
+    return np.minimum(8 * np.log2(1 + sum(np.frombuffer(row.counts, "<i8") for row in rows)), 255).astype(np.uint8)
 
 
 def rarest_first(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -120,8 +113,7 @@ def rarest_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, chosen = [], [], []
-            for text in batch.column(1).to_pylist():
-                found = shingles(text)
+            for found in shingle_sets(batch.column(1)):
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 kept = len(found) - -(-len(found) * LEAST_PERCENT // 100) + 1 if len(found) else 0
@@ -133,7 +125,7 @@ def rarest_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "same", "rare"])
 
     schema = "doc_id long, n int, same binary, rare array<bigint>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rare, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(rare, schema)
 
 
 def equal_sets(rare: DataFrame) -> DataFrame:
@@ -158,23 +150,36 @@ def most_overlap(n: Column, place: Column, other_n: Column, other_place: Column)
 
 
 def differences(docs: DataFrame, pairs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with their set sizes ``a_n`` and ``n``, and ``extra``: what b has and a lacks, rarest first."""
+    """``pairs`` (``a``, ``b``) with their set sizes ``a_n`` and ``n`` and how much they ``shared``.
+
+    ``extra`` holds the rarest of what b has and a lacks, as many as tell whether
+    another set can be similar to b.
+    """
     pairs = bounded_broadcast(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [rarest_first(shingles(text), counts) for text in batch.column(1).to_pylist()]
+            sets = [rarest_first(found, counts) for found in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "set"])
 
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(ids), "doc_id", "left_semi")
-    sets = written(wanted.select("doc_id", "text").mapInArrow(full, "id long, set array<bigint>"), "sets")
+    wanted = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(
+        bounded_broadcast(ids), "doc_id", "left_semi"
+    )
+    sets = written(wanted.mapInArrow(full, "id long, set array<bigint>"), "sets")
     # Pairs and ids go to the sets, so that each set moves once, to its partner.
     left = sets.join(bounded_broadcast(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
     left = left.select(F.col("id").alias("a"), F.col("set").alias("a_set"))
     right = sets.withColumnRenamed("id", "b").join(pairs, "b").select("a", "b", F.col("set").alias("b_set"))
     both = computed(right.join(left, "a"), "extra", F.array_except("b_set", "a_set"))
-    return both.select("a", "b", F.size("a_set").alias("a_n"), F.size("b_set").alias("n"), "extra")
+    rarest = F.floor(F.size("b_set") * (100 - LEAST_PERCENT) / 100) + 1
+    found = both.select(
+        "a", "b", F.size("a_set").alias("a_n"), F.size("b_set").alias("n"),
+        (F.size("b_set") - F.size("extra")).alias("shared"), F.slice("extra", 1, rarest.cast("int")).alias("extra"),
+    )
+    found = written(found.distinct(), "compared")
+    discard(sets)
+    return found
 
 
 def central(posted: DataFrame) -> DataFrame:
@@ -232,7 +237,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     its own id. Rows with one id count as one document; rows without an id link
     with nothing. No pair is left out, and no group is written out as pairs.
     """
-    counts = shingle_counts(docs)
+    counts = shingle_frequencies(docs)
     rare = written(rarest_shingles(docs, counts), "rare-shingles")
     copies = bounded_broadcast(equal_sets(rare).distinct())
     posted = rare.where("doc_id is not null").join(copies, ["doc_id", "same"], "left_anti").select(
@@ -240,13 +245,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     members = F.count("*").over(Window.partitionBy("shingle"))
     posted = written(posted.withColumn("members", members).where("members > 1"), "posted")
+    sizes = written(rare.select("doc_id", F.col("n").cast("long").alias("n_shingles")), "set-sizes")
+    discard(rare)
     lists = written(posted.join(central(posted), "id").drop("members"), "lists")
+    discard(posted)
 
-    rarest = F.floor(F.col("n") * (100 - LEAST_PERCENT) / 100) + 1
-    compared = differences(docs, leaders(lists), counts).select(
-        "a", "b", "a_n", "n", (F.col("n") - F.size("extra")).alias("shared"), F.slice("extra", 1, rarest.cast("int")).alias("extra")
-    )
-    compared = written(compared.distinct(), "compared")
+    compared = differences(docs, leaders(lists), counts)
     links = compared.where(enough(F.col("shared"), F.col("n"), F.col("a_n"))).select("a", "b")
     groups = connected_components(links)
 
@@ -286,10 +290,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     overlap += F.when(F.col("x.own"), F.least(x_n - F.col("x.shared"), y_n - F.col("y.shared"))).otherwise(0)
     found = found.union(x.join(y, apart & enough(overlap, x_n, y_n)).select(a, b)).distinct()
 
-    more = differences(docs, found, counts).where(enough(F.col("n") - F.size("extra"), F.col("n"), F.col("a_n")))
+    more = differences(docs, found, counts).where(enough(F.col("shared"), F.col("n"), F.col("a_n")))
+    discard(lists, led)
     every_link = links.union(more.select("a", "b")).union(copies.select("doc_id", "first"))
     components = connected_components(every_link).withColumnRenamed("id", "doc_id")
-    return rare.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(components, "doc_id", "left").select(
+    return sizes.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

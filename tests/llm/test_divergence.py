@@ -66,7 +66,7 @@ def test_divergence_equals_plain_counting(spark, rows, monkeypatch, small):
 
 
 def test_words_of_texts_and_their_documents():
-    words = divergence.Words([b"ab AB", None, b"", "été-ab unforgettably".encode(), b"unforgettable"])
+    words = divergence.Words([b"ab AB", None, b"", "été-ab unforgettably".encode(), b"unforgettable"], divergence.WORD_BYTES)
     first, n, documents = divergence.occurrences(words.complete(), words.row)
     found = dict(zip(words.texts(first).to_pylist(), zip(n.tolist(), documents.tolist())))
     assert found == {b"ab": (3, 2), "été".encode(): (1, 1), b"unforgettably": (1, 1), b"unforgettable": (1, 1)}
