@@ -156,30 +156,27 @@ def differences(docs: DataFrame, pairs: DataFrame, counts: np.ndarray) -> DataFr
     another set can be similar to b.
     """
     pairs = bounded_broadcast(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [rarest_first(found, counts) for found in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "set"])
+    def sets_of(side: str) -> DataFrame:
+        """The whole sets of one side of the pairs: made from the texts, which costs less than storing them."""
+        ids = bounded_broadcast(pairs.select(F.col(side).alias("doc_id")).distinct())
+        wanted = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(ids, "doc_id", "left_semi")
 
-    wanted = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(
-        bounded_broadcast(ids), "doc_id", "left_semi"
-    )
-    sets = written(wanted.mapInArrow(full, "id long, set array<bigint>"), "sets")
-    # Pairs and ids go to the sets, so that each set moves once, to its partner.
-    left = sets.join(bounded_broadcast(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
-    left = left.select(F.col("id").alias("a"), F.col("set").alias("a_set"))
-    right = sets.withColumnRenamed("id", "b").join(pairs, "b").select("a", "b", F.col("set").alias("b_set"))
+        def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sets = [rarest_first(found, counts) for found in shingle_sets(batch.column(1))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], [side, f"{side}_set"])
+
+        return wanted.mapInArrow(full, f"{side} long, {side}_set array<bigint>")
+
+    left, right = sets_of("a"), sets_of("b").join(pairs, "b")
     both = computed(right.join(left, "a"), "extra", F.array_except("b_set", "a_set"))
     rarest = F.floor(F.size("b_set") * (100 - LEAST_PERCENT) / 100) + 1
     found = both.select(
         "a", "b", F.size("a_set").alias("a_n"), F.size("b_set").alias("n"),
         (F.size("b_set") - F.size("extra")).alias("shared"), F.slice("extra", 1, rarest.cast("int")).alias("extra"),
     )
-    found = written(found.distinct(), "compared")
-    discard(sets)
-    return found
+    return written(found.distinct(), "compared")
 
 
 def central(posted: DataFrame) -> DataFrame:
