@@ -17,19 +17,23 @@ from tablekit.operators.joins import bounded_broadcast
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; it scores empty and null texts too. Repeated rows are judged alike."""
     model = quality.quality_model(docs, load(spark, data_dir, "labels"))
     return docs.where(quality.quality_score(F.col("text"), model) >= quality.GOOD_SCORE)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity grammar does not reject."""
+    """Documents that the toxicity grammar does not reject. Empty and null texts hold no offence and stay."""
     model = toxicity.toxicity_model(docs, load(spark, data_dir, "labels"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.TOXIC_SCORE)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Documents without words, null texts included, and rows without an id are near
+    copies of nothing and stay. Rows that share an id are one document: all stay or go.
+    """
     prepare(spark)
     found = shingle_join.similar_documents(docs)
     copies = found.where("component_id != doc_id").select("doc_id").distinct()
@@ -37,13 +41,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
+    """All documents, with personal data replaced by its kind. Null texts stay null."""
     prepare(spark)
     return personal_data.redacted(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of each piece of each document in the training sequences."""
+    """The place of each piece of each document in the training sequences.
+
+    An empty or null text is packed as its end-of-text id alone. No documents give no rows.
+    """
     prepare(spark)
     return packing.packed_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
