@@ -24,7 +24,7 @@ UNSAFE_BLANK = re.compile(r"\s (?!\S)")
 SAFE_BLANK = re.compile(r" (?=\S)")
 
 # Characters of remembered pieces; beyond it a worker starts its memory anew.
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 2_000_000
 
 
 def pieces_of(text: str) -> list[str]:

@@ -234,7 +234,7 @@ def clause_features(text: Column, offences: dict[str, float]) -> Column:
     return features(text)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _scorer(offences: tuple[tuple[str, float], ...]) -> ClauseScorer:
     return ClauseScorer(dict(offences))
 
