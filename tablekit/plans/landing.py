@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tablekit.functions import parse_timestamp, strict_int, strict_long, strip_ws
 from tablekit.operators import bounded_broadcast
 from tablekit.plans.trips import TRIP_COLUMNS
-from tablekit.session import materialize, read_table
+from tablekit.session import materialize, read_table, work_dir
 from tablekit.sinks.download import download_files
 from tablekit.sources.binary import (
+    gzip_errors,
     gzip_lines,
     unzip_members,
     wet_record_stats,
@@ -116,6 +117,17 @@ def manifest_text_head(files: DataFrame, n: int = 21) -> DataFrame:
     )
 
 
+def unreadable_gzip_files(files: DataFrame) -> DataFrame:
+    """``.gz`` files that are damaged or end too early, with the reason; their first lines may still be readable."""
+    return gzip_errors(_path_filter(files, F.col("path").endswith(".gz")))
+
+
+def missing_first_targets(files: DataFrame) -> DataFrame:
+    """Manifests whose first entry names a file that isn't there, with that file's path."""
+    first = _manifest_entries(files).where(F.col("entry_no") == 1)
+    return first.join(files.select(F.col("path").alias("target")), "target", "left_anti").select("manifest", "target")
+
+
 def download_manifests(files: DataFrame, base_url: str, folder: str) -> DataFrame:
     """Download every file that the manifests name, from ``base_url``, into ``folder``.
 
@@ -225,8 +237,15 @@ def scan_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_text_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landing table and return the head of each manifest's first file."""
-    return manifest_text_head(_landing(spark, data_dir))
+    """Read the landing table and return the head of each manifest's first file; missing files are written to a report."""
+    files = _landing(spark, data_dir)
+    missing_first_targets(files).write.parquet(work_dir(spark, "missing-targets"))
+    return manifest_text_head(files)
+
+
+def unreadable_gzip_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landing table and report gzip files that are damaged or end too early."""
+    return unreadable_gzip_files(_landing(spark, data_dir))
 
 
 def unzip_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,8 +269,10 @@ def json_key_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landing table and flatten all its JSON records into one table."""
-    return flatten_landing_json(_landing(spark, data_dir))
+    """Read the landing table and flatten all its JSON records into one table; refused ones are written to a report."""
+    files = _landing(spark, data_dir)
+    landing_json_rejects(files).write.parquet(work_dir(spark, "json-rejects"))
+    return flatten_landing_json(files)
 
 
 def landing_json_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,17 +43,6 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool, int, int]]:
-    """The immediate entries of ``folder`` as ``(path, is_dir, size, modified_ms)``."""
-    fs, p = _path(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [
-        (st.getPath().toString(), bool(st.isDirectory()), int(st.getLen()), int(st.getModificationTime()))
-        for st in fs.listStatus(p)
-    ]
-
-
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` onto ``target``, replacing a file already there."""
     jvm = spark.sparkContext._jvm

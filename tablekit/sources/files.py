@@ -1,56 +1,62 @@
 """Folder trees as tables: discovery by name pattern and reading file bytes.
 
 Spark's file sources skip empty files and names starting with ``_`` or
-``.``; landing areas keep such files, so discovery lists the tree through
-Hadoop's file system (metadata only, on the driver, as Spark's own file index
-does) and the bytes are read by executors, one file per row.
+``.``; landing areas keep such files, so tasks list the tree level by level,
+and read the bytes, one file per row.
 """
 
 from __future__ import annotations
 
 import fnmatch
-from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.sinks.files import list_entries
+from tablekit.session import materialize
 from tablekit.sinks.landing import _filesystem
 
-LISTING_SCHEMA = "path string, relative string, size bigint, modified timestamp_ntz"
+
+def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for folder, inside in zip(batch["path"], batch["relative"]):
+            fs, local = _filesystem(folder)
+            entries = fs.get_file_info(pafs.FileSelector(local, allow_not_found=True))
+            # Hadoop keeps checksums beside local files, in files of their own.
+            entries = [e for e in entries if not (e.base_name.startswith(".") and e.base_name.endswith(".crc"))]
+            if not entries:
+                continue
+            yield pd.DataFrame({
+                "path": [f"{folder}/{e.base_name}" for e in entries],
+                "relative": [f"{inside}{e.base_name}" for e in entries],
+                "folder": [e.type == pafs.FileType.Directory for e in entries],
+                "size": [e.size or 0 for e in entries],
+                "modified_ms": [(e.mtime_ns or 0) // 1_000_000 for e in entries],
+            })
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: full path, path relative to ``root``, size and modification time.
 
-    The driver walks the tree folder by folder through Hadoop's file system, at
-    any size, as Spark's own file index does.
+    The tree is walked level by level. The folders of a level are the rows of a
+    DataFrame; tasks list them, and what they find is written before the next level,
+    so the driver never holds the listing.
     """
-    root_path = root.rstrip("/")
-    files: list[tuple[str, int, int]] = []
-    pending = deque([root_path])
-    while pending:
-        for path, is_dir, size, modified_ms in list_entries(spark, pending.popleft()):
-            if is_dir:
-                pending.append(path)
-            else:
-                files.append((path, size, modified_ms))
-    listing = spark.createDataFrame(files, "path string, size bigint, modified_ms bigint")
-    base = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
-    local_path = F.regexp_replace(F.col("path"), r"^file:", "")
-    rel = F.regexp_replace(local_path, "^" + _regex_escape(base.rstrip("/")) + "/", "")
-    return listing.select(
-        "path", rel.alias("relative"), "size",
-        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified"),
+    schema = "path string, relative string, folder boolean, size bigint, modified_ms bigint"
+    folders = spark.createDataFrame([(root.rstrip("/"), "")], "path string, relative string")
+    found = spark.createDataFrame([], schema)
+    while not folders.isEmpty():
+        level = materialize(folders.mapInPandas(_list_folders, schema))
+        found = found.union(level.where("not folder"))
+        below = level.where("folder").select("path", F.concat("relative", F.lit("/")).alias("relative"))
+        folders = below.repartition(spark.sparkContext.defaultParallelism)
+    return found.select(
+        "path", "relative", "size", F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified")
     )
 
 
-def _regex_escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
-
-
 def discover_files(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
     """Files under ``root`` at any depth whose last path segment matches ``pattern``.
 

@@ -228,6 +228,17 @@ def _template(path: tuple) -> str:
     return json.dumps(["*" if isinstance(p, int) else p for p in path])
 
 
+def object_arrays(value, path: tuple = ()) -> Iterator[tuple]:
+    """The place of every array of objects in a record, each ending in an index that knows its length."""
+    if isinstance(value, dict):
+        for key, inner in value.items():
+            yield from object_arrays(inner, path + (key,))
+    elif isinstance(value, list) and value and all(isinstance(v, dict) for v in value):
+        yield path + (_Index(0, len(value) - 1),)
+        for i, inner in enumerate(value):
+            yield from object_arrays(inner, path + (_Index(i, len(value) - 1),))
+
+
 def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out: dict[str, list] = {"template": [], "slot": [], "index": [], "path": [], "record_no": [], "pos": []}
@@ -242,7 +253,8 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 pairs, collision = flatten_record(record)
                 if collision is not None:
                     continue
-                for pos, (p, _) in enumerate(pairs):
+                places = [p for p, _ in pairs] + list(object_arrays(record))
+                for pos, p in enumerate(places):
                     indexes = [x.last for x in p if isinstance(x, int)] or [-1]
                     for slot, index in enumerate(indexes):
                         out["template"].append(_template(p))
@@ -273,10 +285,6 @@ def flattened_columns(files: DataFrame) -> list[str]:
     ).collect()
     firsts: dict[str, tuple] = {}
     widths: dict[str, dict[int, int]] = {}
-    for row in summary:
-        first = (row["first"]["path"], row["first"]["record_no"], row["first"]["pos"])
-        firsts[row["template"]] = min(firsts.get(row["template"], first), first)
-        widths.setdefault(row["template"], {})[row["slot"]] = row["max_index"]
 
     def group_key(template: str) -> str:
         parts = json.loads(template)
@@ -284,6 +292,18 @@ def flattened_columns(files: DataFrame) -> list[str]:
             return json.dumps(["array", parts[: parts.index("*")]])
         return json.dumps(["plain", parts])
 
+    # The last index of each outer array, also of arrays whose objects are all empty.
+    last_index: dict[str, int] = {}
+    for row in summary:
+        if json.loads(row["template"])[-1] == "*":
+            if row["slot"] == 0:
+                key = group_key(row["template"])
+                last_index[key] = max(last_index.get(key, 0), row["max_index"])
+            continue
+        first = (row["first"]["path"], row["first"]["record_no"], row["first"]["pos"])
+        firsts[row["template"]] = min(firsts.get(row["template"], first), first)
+        widths.setdefault(row["template"], {})[row["slot"]] = row["max_index"]
+
     groups: dict[str, list[str]] = {}
     for template in sorted(firsts, key=lambda t: firsts[t]):
         groups.setdefault(group_key(template), []).append(template)
@@ -298,8 +318,7 @@ def flattened_columns(files: DataFrame) -> list[str]:
                 if name not in columns:
                     columns.append(name)
             continue
-        width = max(widths[t].get(0, -1) for t in templates) + 1
-        for i in range(width):
+        for i in range(last_index[g] + 1):
             for t in templates:
                 parts = json.loads(t)
                 filled = []

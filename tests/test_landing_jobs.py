@@ -183,3 +183,15 @@ def test_duration_percentiles_are_close_ranked_actual_values(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
             assert ranks, (day, name)
             assert min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1e-9
+
+
+def test_reports_of_missing_targets_and_damaged_gzip_files(spark):
+    # Made-up landing files: one manifest names a missing file, one archive ends too early.
+    lines = gzip.compress(b"one\n" * 5_000)
+    items = [("s/a.wet.paths.gz", gzip.compress(b"crawl/none.gz\n")), ("s/crawl/b.wet.paths.gz", gzip.compress(b"\ncrawl/text.gz\n")),
+             ("s/crawl/text.gz", lines), ("s/crawl/cut.gz", lines[:-9])]
+    items.append(("s/crawl/c.wet.paths.gz", gzip.compress(b"crawl/gone.gz\n")))
+    files = spark.createDataFrame([(p, bytearray(c)) for p, c in items], "path string, content binary")
+    missing = [tuple(r) for r in landing.missing_first_targets(files).where("manifest like 's/crawl/%'").collect()]
+    assert missing == [("s/crawl/c.wet.paths.gz", "s/crawl/gone.gz")]
+    assert [r.path for r in landing.unreadable_gzip_files(files).collect()] == ["s/crawl/cut.gz"]

@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablekit.sources.binary import gzip_lines, unzip_members, wet_record_stats, zipped_csv_records, zipped_csv_report
-from tablekit.sources.csv_files import read_csv_by_name, read_csv_drop_malformed, read_padded_csv
+from tablekit.sources.csv_files import read_csv_by_name, read_csv_count_dropped, read_csv_drop_malformed, read_padded_csv
+from tablekit.sources.files import discover_files
 from tablekit.sources.html import first_table_rows
 from tablekit.sources.json_docs import (
     document_csv,
@@ -147,6 +148,8 @@ def test_drop_malformed_is_projection_independent(spark, tmp_path):
         '"3","40.1"',
         '"4","","c, d"',
         '"5","1e2","e"',
+        '"6","1d","f"',
+        '"7","NaN","g"',
     ]
     path = tmp_path / "r.csv"
     path.write_text("\n".join(lines) + "\n")
@@ -154,8 +157,11 @@ def test_drop_malformed_is_projection_independent(spark, tmp_path):
     assert sorted(r["id"] for r in rows.collect()) == ["1", "4", "5"]
     assert sorted(r["id"] for r in rows.select("id").collect()) == ["1", "4", "5"]
     assert rows.count() == 3
-    assert dropped.first()["dropped_records"] == 2
+    assert dropped.first()["dropped_records"] == 4
     assert rows.where("id = '4'").first()["name"] == "c, d"
+    report = str(tmp_path / "dropped")
+    assert read_csv_count_dropped(spark, str(path), "id STRING, lat DOUBLE, name STRING", report).count() == 3
+    assert spark.read.parquet(report).first()["dropped_records"] == 4
 
 
 def test_csv_types_by_name_and_padded_file(spark, tmp_path):
@@ -283,3 +289,24 @@ def test_flattened_json_keeps_null_keys_array_widths_and_number_text(spark):
     assert row == {"path": "0.json", "record_no": 0, "n": None, "f_0_x": "1", "f_1_x": None, "g": "[1.50]"}
     assert [r.colliding_name for r in flatten_rejects(files).collect()] == ["a_b"]
     assert [r.path for r in invalid_documents(files).collect()] == ["2.json"]
+
+
+def test_arrays_of_empty_objects_count_towards_the_width(spark):
+    # Made-up documents; the longest array holds no field at all.
+    docs = ['{"f": [{"x": 1}], "h": [{}]}', '{"f": [{}, {}, {}], "g": 2}']
+    files = spark.createDataFrame([(f"{i}.json", d.encode()) for i, d in enumerate(docs)], "path string, content binary")
+    assert flatten_json_records(files).columns == ["path", "record_no", "f_0_x", "f_1_x", "f_2_x", "g"]
+
+
+def test_listing_finds_files_at_any_depth(spark, tmp_path):
+    names = ["a.json", "_b.json", "x/.c.json", "x/y/z/d.json", "x/y/e.csv", "x/y/F.JSON"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}" if name == "a.json" else "")
+    (tmp_path / "empty").mkdir()
+    for root in (f"{tmp_path}", f"file:{tmp_path}/", f"file://{tmp_path}"):
+        found = {r.relative: r for r in discover_files(spark, root).collect()}
+        assert sorted(found) == ["_b.json", "a.json", "x/.c.json", "x/y/z/d.json"]
+        assert (found["a.json"].size, found["_b.json"].size) == (2, 0)
+        assert found["a.json"].path.endswith(f"{tmp_path}/a.json") and found["a.json"].modified.year > 2000
+    assert discover_files(spark, f"{tmp_path}/absent").count() == 0
