@@ -46,11 +46,14 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """
     schema = "path string, relative string, folder boolean, size bigint, modified_ms bigint"
     folders = spark.createDataFrame([(root.rstrip("/"), "")], "path string, relative string")
-    found = spark.createDataFrame([], schema)
-    while not folders.isEmpty():
+    found = None
+    while True:
         level = materialize(folders.mapInPandas(_list_folders, schema))
-        found = found.union(level.where("not folder"))
+        files = level.where("not folder")
+        found = files if found is None else found.union(files)
         below = level.where("folder").select("path", F.concat("relative", F.lit("/")).alias("relative"))
+        if below.isEmpty():
+            break
         folders = below.repartition(spark.sparkContext.defaultParallelism)
     return found.select(
         "path", "relative", "size", F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified")

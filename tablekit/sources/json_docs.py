@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.session import materialize
+from tablekit.sinks.files import remove_own
+
 # The scalar fields read from each record, and the nested point field.
 RECORD_FIELDS = ["name", "id", "nametype", "recclass", "mass", "fall", "year", "reclat", "reclong"]
 RECORDS_SCHEMA = (
@@ -473,10 +476,11 @@ def document_csv(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     return header, [[r.get(h) for h in header] for r in rows]
 
 
-def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.DataFrame]:
+def _convert(batches: Iterator[pd.DataFrame], out_root: str, staging: str) -> Iterator[pd.DataFrame]:
     from tablekit.sinks.landing import _filesystem
 
     fs, root = _filesystem(out_root)
+    _, unfinished = _filesystem(staging)
     for batch in batches:
         out: dict[str, list] = {k: [] for k in ("source_path", "csv_path", "header", "rows", "error")}
         contents = batch["content"] if "content" in batch else [None] * len(batch)
@@ -497,7 +501,8 @@ def _convert(batches: Iterator[pd.DataFrame], out_root: str) -> Iterator[pd.Data
             writer.writerow(header)
             writer.writerows([["" if v is None else v for v in r] for r in rows])
             target = posixpath.join(root, csv_rel)
-            temp = f"{target}.{uuid.uuid4().hex}.inprogress"
+            temp = posixpath.join(unfinished, uuid.uuid4().hex)
+            fs.create_dir(unfinished, recursive=True)
             fs.create_dir(posixpath.dirname(target), recursive=True)
             with fs.open_output_stream(temp, compression=None) as stream:
                 stream.write(buffer.getvalue().encode("utf-8"))
@@ -514,11 +519,16 @@ def json_tree_to_csv(files: DataFrame, out_root: str) -> DataFrame:
 
     ``files`` has ``path``, ``relative`` (the path below the tree's root) and,
     optionally, ``content``; without it each task reads its files itself, so
-    the bytes never cross a shuffle. Each file is converted by one task and
-    written under a temporary name, then moved onto its final name, so a rerun
-    replaces a file instead of appending. Returns ``(source_path, csv_path,
-    header, rows, error)``; empty or invalid files get an error and no CSV.
+    the bytes never cross a shuffle. Each file is converted by one task, written
+    to a folder of this run beside ``out_root`` and moved onto its final name, so a
+    rerun replaces a file instead of appending, and a task that is killed leaves no
+    part of a file in the tree. All files are written by this call, once, however
+    often its result is read. Returns ``(source_path, csv_path, header, rows,
+    error)``; empty or invalid files get an error and no CSV.
     """
     schema = "source_path string, csv_path string, header string, rows bigint, error string"
     cols = ["path", "relative"] + (["content"] if "content" in files.columns else [])
-    return files.select(*cols).mapInPandas(lambda it: _convert(it, out_root), schema)
+    staging = f"{out_root.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    report = materialize(files.select(*cols).mapInPandas(lambda it: _convert(it, out_root, staging), schema))
+    remove_own(files.sparkSession, staging)
+    return report

@@ -21,6 +21,7 @@ from tablekit.sources.json_docs import (
     flatten_record,
     flatten_rejects,
     json_key_profile,
+    json_tree_to_csv,
     parse_document,
     scan_json,
 )
@@ -310,3 +311,16 @@ def test_listing_finds_files_at_any_depth(spark, tmp_path):
         assert (found["a.json"].size, found["_b.json"].size) == (2, 0)
         assert found["a.json"].path.endswith(f"{tmp_path}/a.json") and found["a.json"].modified.year > 2000
     assert discover_files(spark, f"{tmp_path}/absent").count() == 0
+
+
+def test_csv_tree_is_written_once_and_leaves_nothing_else(spark, tmp_path):
+    # Made-up documents, one of them empty.
+    rows = [("a.json", "a.json", b'[{"x": 1}, {"y": {"z": null}}]'), ("d/b.json", "d/b.json", b"")]
+    files = spark.createDataFrame(rows, "path string, relative string, content binary")
+    report = json_tree_to_csv(files, f"{tmp_path}/csv")
+    written = (tmp_path / "csv/a.csv").stat().st_mtime_ns
+    assert sorted((r.csv_path, r.header, r.rows) for r in report.collect()) == [("a.csv", "x,y_z", 2), ("d/b.csv", None, None)]
+    assert report.where("error is not null").count() == 1
+    assert (tmp_path / "csv/a.csv").stat().st_mtime_ns == written
+    assert (tmp_path / "csv/a.csv").read_text() == "x,y_z\n1,\n,\n"
+    assert [p.name for p in tmp_path.iterdir()] == ["csv"] and not list(tmp_path.rglob("b.csv"))
